@@ -10,6 +10,7 @@ accounts in the delivery data.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -26,6 +27,10 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Streaming state lives in RocksDB on local disk and is snapshotted into
+    # the checkpoint, so large state does not sit on the JVM heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -82,3 +87,11 @@ def work_path(spark: SparkSession, *parts: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, *parts)
+
+
+def job_home(spark: SparkSession, job: str, source: str) -> str:
+    """Folder below the shared work folder for one job reading one source
+    folder: its checkpoints and output tables live there, so a rerun on the
+    same source resumes or replaces, and other sources never mix in."""
+    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return work_path(spark, "jobs", job, digest)

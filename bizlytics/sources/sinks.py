@@ -13,8 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from bizlytics.session import shared_dir
+
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   schema: StructType | None = None) -> None:
@@ -38,3 +41,43 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a written table back with its declared schema and column order
     (partition columns come back typed by the schema, not by inference)."""
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+
+def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a Parquet table has been written at ``path``."""
+    try:
+        spark.read.parquet(path).schema
+        return True
+    except Exception:
+        return False
+
+
+def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
+           partition_by: Sequence[str]) -> None:
+    """Merge ``updates`` into the table at ``path`` by ``keys``: rows with an
+    updated key are replaced, other rows stay.
+
+    Only the partitions the updates touch are read and rewritten. The merged
+    rows are checkpointed to the shared folder before the overwrite, which
+    cuts their lineage to the partitions being replaced (Spark refuses to
+    overwrite a path it is still reading). Running the same merge twice
+    leaves the same table.
+    """
+    shared_dir(spark)  # checkpoint() below needs the shared folder
+    if not table_exists(spark, path):
+        replace_partitions(updates, path, partition_by)
+        return
+    touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
+    if not touched:
+        return
+    existing = spark.read.parquet(path).select(*updates.columns)
+    in_touched = None
+    for values in touched:
+        cond = None
+        for c, v in zip(partition_by, values):
+            term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
+            cond = term if cond is None else (cond & term)
+        in_touched = cond if in_touched is None else (in_touched | cond)
+    kept = existing.where(in_touched).join(updates.select(*keys), list(keys), "left_anti")
+    merged = kept.unionByName(updates).checkpoint(eager=True)
+    replace_partitions(merged, path, partition_by)
