@@ -48,9 +48,13 @@ def _decimal(p: float) -> decimal.Decimal:
 
 def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float],
                     names: Sequence[str], method: str = "linear",
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY,
+                    extra: Sequence[Column] = ()) -> DataFrame:
     """One row with the exact quantiles of ``value`` (NULLs ignored).
 
+    ``extra`` are further aggregate columns over ``df`` (such as a row count
+    or a mean); they are computed in the same pass and come first in the row.
+
     ``method='linear'`` interpolates at zero-based position p*(n-1) of the
     sorted values (PERCENTILE_CONT); ``method='lower'`` returns the first
     value whose cumulative share reaches p (PERCENTILE_DISC). Values should
@@ -59,7 +63,9 @@ def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float],
     """
     if method not in ("linear", "lower"):
         raise ValueError("method must be 'linear' or 'lower'")
-    values = df.select(F.col(value).alias("v")).where(F.col("v").isNotNull())
+    rows = df.withColumn("v", F.col(value))
+    values = rows.select("v").where(F.col("v").isNotNull())
+    extra_names = [rows.select(e).columns[0] for e in extra]
     eps = 1.0 / accuracy
     lows = [max(0.0, p - 3 * eps) for p in fractions]
     highs = [min(1.0, p + 3 * eps) for p in fractions]
@@ -69,8 +75,8 @@ def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float],
     ).first()
     n = int(first["n"])
     if n == 0:
-        return values.agg(*[F.lit(None).cast(values.schema["v"].dataType).alias(nm)
-                            for nm in names])
+        return rows.agg(*extra, *[F.lit(None).cast(values.schema["v"].dataType).alias(nm)
+                                  for nm in names])
     bounds = first["b"]
     k = len(fractions)
     # The margins of 3 n/accuracy ranks cover the summary's rank error plus
@@ -88,7 +94,7 @@ def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float],
             inside = F.col("v").between(lo, hi)
         aggs.append(below.alias(f"below{i}"))
         aggs.append(F.sort_array(F.collect_list(F.when(inside, F.col("v")))).alias(f"in{i}"))
-    sliced = values.agg(*aggs)
+    sliced = rows.agg(*extra, *aggs)
 
     outs = []
     for i, (p, name) in enumerate(zip(fractions, names)):
@@ -114,7 +120,7 @@ def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float],
         outs.append(F.when(ok, val).otherwise(
             F.raise_error(F.lit(f"quantile bracket missed the target rank for {name}"))
         ).alias(name))
-    return sliced.select(*outs)
+    return sliced.select(*extra_names, *outs)
 
 
 def approx_quantiles(df: DataFrame, value: str, fractions: Sequence[float],
