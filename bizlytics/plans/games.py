@@ -210,11 +210,13 @@ def gdp_decades(country_stats: DataFrame) -> DataFrame:
 
 def gdp_share(country_stats: DataFrame, countries: DataFrame) -> DataFrame:
     """Each country's fraction (0 to 1) of world and of regional GDP over all
-    years; NULL GDP rows are left out."""
-    per_country = (country_stats.where(F.col("gdp").isNotNull()).groupBy("country_id")
+    years; NULL GDP rows are left out. Statistics are summed per country id
+    first (a map-side partial aggregate), then per region and country text."""
+    per_id = (country_stats.where(F.col("gdp").isNotNull()).groupBy("country_id")
+              .agg(F.sum("gdp").alias("gdp")))
+    per_country = (with_country(per_id, countries).groupBy("region", "country")
                    .agg(F.sum("gdp").alias("country_gdp")))
-    rows = with_country(per_country, countries)
-    return rows.select(
+    return per_country.select(
         "region", "country", F.col("country_gdp").cast("decimal(38,2)").alias("country_gdp"),
         group_total("country_gdp").cast("decimal(38,2)").alias("global_gdp"),
         share_of_total("country_gdp").alias("perc_global_gdp"),
@@ -222,19 +224,21 @@ def gdp_share(country_stats: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def _population(stats: DataFrame) -> DataFrame:
-    return stats.withColumn("pop", F.try_cast(F.trim(F.col("pop_in_millions")), "double"))
+    return stats.withColumn("pop", F.trim(F.col("pop_in_millions")).try_cast("double"))
 
 
 def performance_index(country_stats: DataFrame, countries: DataFrame,
                       year: str = "2016-01-01") -> DataFrame:
     """GDP per million inhabitants of a country over the world's, for one
-    year: a ratio of sums, NULL GDP or population rows left out."""
+    year: a ratio of sums, rows without GDP or a readable population left
+    out. Countries are grouped by region and country text."""
     stats = _population(country_stats).where(
         (F.col("year").cast("date") == F.lit(year).cast("date"))
         & F.col("gdp").isNotNull() & F.col("pop").isNotNull())
-    per_country = stats.groupBy("country_id").agg(F.sum("gdp").cast("double").alias("gdp"),
-                                                  F.sum("pop").alias("pop"))
-    rows = with_country(per_country, countries)
+    per_id = stats.groupBy("country_id").agg(F.sum("gdp").cast("double").alias("gdp"),
+                                             F.sum("pop").alias("pop"))
+    rows = (with_country(per_id, countries).groupBy("region", "country")
+            .agg(F.sum("gdp").alias("gdp"), F.sum("pop").alias("pop")))
     world = safe_divide(group_total("gdp"), group_total("pop"))
     mine = safe_divide("gdp", "pop")
     return rows.select("region", "country", mine.alias("gdp_per_million"),
