@@ -9,6 +9,7 @@ pass over the input: both outputs derive from the same cleaned projection.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -76,13 +77,22 @@ def fill_from_peers(df: DataFrame, key: str, column: str) -> DataFrame:
 
 def split_address(df: DataFrame, column: str, sep: str = ",",
                   names: Sequence[str] = ("address", "city", "state")) -> DataFrame:
-    """Add one column per part of a delimited one-line address, each trimmed;
-    missing parts are NULL."""
-    parts = F.split(F.col(column), sep)
-    out = df
-    for i, name in enumerate(names):
-        out = out.withColumn(name, F.trim(F.get(parts, i)))
-    return out
+    """Add address, city and state columns from a one-line address
+    ``street, city, state``, each part trimmed.
+
+    Parts are taken from the right, so a street that itself holds the
+    separator stays whole: the last part is the state, the one before the
+    city, and everything earlier the street. With two parts there is no
+    state; with one, only a street. A NULL address gives three NULLs.
+    """
+    address, city, state = names
+    parts = F.split(F.col(column), re.escape(sep))
+    n = F.size(parts)
+    street = F.when(n >= 3, F.array_join(F.slice(parts, 1, n - 2), sep)).otherwise(F.get(parts, 0))
+    return (df.withColumn(address, F.trim(street))
+              .withColumn(city, F.trim(F.when(n >= 3, F.element_at(parts, -2))
+                                        .when(n == 2, F.element_at(parts, 2))))
+              .withColumn(state, F.trim(F.when(n >= 3, F.element_at(parts, -1)))))
 
 
 def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:

@@ -18,6 +18,7 @@ TABLE_NAMES = (
     "meals", "delivery_orders", "meal_stock", "diner_menu", "diner_members", "diner_sales",
     "pizza_orders", "runner_orders", "baby_names", "game_countries", "athletes",
     "game_results", "customer", "nation", "region", "part", "orders", "lineitem", "supplier",
+    "documents",
 )
 
 
