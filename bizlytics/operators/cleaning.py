@@ -12,7 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizlytics.functions.columns import col, is_missing_text
@@ -95,7 +95,18 @@ def split_address(df: DataFrame, column: str, sep: str = ",",
               .withColumn(state, F.trim(F.when(n >= 3, F.element_at(parts, -1)))))
 
 
-def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Keep one row per key: the first in ``order``."""
-    w = Window.partitionBy(*keys).orderBy(*order)
-    return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
+def deduplicate(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Keep one row per key: the row with the smallest ``order`` values
+    (NULLs first), ties broken by the remaining columns.
+
+    Planned as a grouped minimum over a struct of (order, row) rather than a
+    ranking window: the minimum is merged in map-side partial aggregates, so
+    a key holding a large share of all rows is reduced across many tasks
+    instead of being sorted in one.
+    """
+    rest = [c for c in df.columns if c not in keys]
+    ranked = F.struct(*[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
+                      *[F.col(c) for c in rest])
+    first = df.groupBy(*keys).agg(F.min(ranked).alias("_first"))
+    return first.select(*[F.col(k) for k in keys],
+                        *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)

@@ -16,13 +16,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bizlytics.operators.cleaning import fill_from_peers, split_address
+from bizlytics.operators.cleaning import deduplicate, fill_from_peers, split_address
 from bizlytics.session import shared_dir
 from bizlytics.sources.sinks import replace_table
 
 # Columns the cleaned table drops: the one-line address once split.
 UNUSED_COLUMNS = ("owner_address",)
 
+# Two sales agreeing on all of these are the same sale recorded twice.
+SALE_IDENTITY = ("parcel_id", "property_address", "sale_price", "sale_date")
+
 
 def fill_property_address(sales: DataFrame, key: str = "parcel_id",
                           column: str = "property_address") -> DataFrame:
@@ -37,6 +40,12 @@ def split_owner_address(sales: DataFrame, column: str = "owner_address",
                          (f"{prefix}address_line", f"{prefix}city", f"{prefix}state"))
 
 
+def remove_duplicate_sales(sales: DataFrame, identity=SALE_IDENTITY,
+                           order=("sale_id",)) -> DataFrame:
+    """One sale per identity: the one with the lowest sale id."""
+    return deduplicate(sales, list(identity), list(order))
+
+
 def drop_columns(df: DataFrame, columns: Sequence[str] = UNUSED_COLUMNS) -> DataFrame:
     return df.drop(*columns)
 

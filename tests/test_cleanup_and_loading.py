@@ -82,3 +82,18 @@ def test_export_replaces_the_same_run_and_checks_parameters(spark, sf_small):
     assert p3 != p1 and spark.read.parquet(p3).count() == 2
     with pytest.raises(ValueError):
         export.export_report(spark, "names_top_ranked", sf_small, out, {"year": "2000"})
+
+
+def test_deduplicate_keeps_lowest_order_per_key_brute_force(spark):
+    from bizlytics.operators.cleaning import deduplicate
+    # one hot key holding most rows, a NULL key, and ties on the order column
+    rows = [("hot", i % 7, f"r{i}") for i in range(300)] + [
+        (None, 2, "n1"), (None, 1, "n2"), ("k", None, "z"), ("k", 0, "a"), ("k", 0, "b")]
+    df = spark.createDataFrame(rows, "key string, o int, v string")
+    got = sorted((tuple(r) for r in deduplicate(df, ["key"], ["o"]).collect()), key=repr)
+    expected = {}
+    for key, o, v in rows:
+        rank = (o is not None, o if o is not None else 0, v)
+        if key not in expected or rank < expected[key][0]:
+            expected[key] = (rank, (key, o, v))
+    assert got == sorted((row for _, row in expected.values()), key=repr)
