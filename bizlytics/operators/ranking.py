@@ -47,21 +47,43 @@ def top_k_ranked(df: DataFrame, measure: str, k: int, tiebreak: Sequence[str],
 def top_per_group(df: DataFrame, by: Sequence[str], measure: str,
                   ties: str = "one", tiebreak: Sequence[str] = (),
                   descending: bool = True, nulls_first: bool = False) -> DataFrame:
-    """Best rows of each group.
-
-    ``ties='one'`` keeps exactly one row per group (``row_number`` with
-    ``tiebreak``); ``ties='all'`` keeps every row tied for first (``rank``).
+    """Best rows of each group by ``measure``.
+
+    ``ties='one'`` keeps exactly one row per group (the smallest ``tiebreak``
+    values, then the smallest remaining columns); ``ties='all'`` keeps every
+    row tied for first. With ``nulls_first`` a NULL measure ranks before any
+    value, as in a descending SQL sort; otherwise NULLs come last. Group keys
+    may be NULL and then form their own group.
+
+    Planned without a ranking window, so no group is ever sorted in one
+    task: the best measure per group is a grouped aggregate (merged map-side)
+    joined back on the group key and the measure, and ``ties='one'`` reduces
+    the tied rows with a second grouped minimum over (tiebreak, row).
     """
-    order = [_order(measure, descending, nulls_first)]
-    if ties == "one":
-        w = Window.partitionBy(*by).orderBy(*order, *[F.col(t).asc_nulls_last() for t in tiebreak])
-        fn = F.row_number()
-    elif ties == "all":
-        w = Window.partitionBy(*by).orderBy(*order)
-        fn = F.rank()
-    else:
+    if ties not in ("one", "all"):
         raise ValueError("ties must be 'one' or 'all'")
-    return df.withColumn("_pos", fn.over(w)).where(F.col("_pos") == 1).drop("_pos")
+    m = F.col(measure)
+    best = F.max(m) if descending else F.min(m)
+    if nulls_first:
+        best = F.when(F.count(m) < F.count(F.lit(1)), F.lit(None)).otherwise(best)
+    keys = [f"_by{i}" for i in range(len(by))]
+    bests = df.groupBy(*[F.col(c).alias(k) for c, k in zip(by, keys)]).agg(best.alias("_best"))
+    match = None
+    for c, k in zip(by, keys):
+        t = df[c].eqNullSafe(bests[k])
+        match = t if match is None else (match & t)
+    on_best = df[measure].eqNullSafe(bests["_best"])
+    match = on_best if match is None else (match & on_best)
+    tied = df.join(bests, match).select(*[df[c] for c in df.columns])
+    if ties == "all":
+        return tied
+    rest = [c for c in df.columns if c not in by]
+    order = [c for c in tiebreak if c not in by]
+    ranked = F.struct(*[F.col(c).alias(f"_t{i}") for i, c in enumerate(order)],
+                      *[F.col(c) for c in rest])
+    first = tied.groupBy(*by).agg(F.min(ranked).alias("_first"))
+    return first.select(*[F.col(c) for c in by],
+                        *[F.col(f"_first.{c}").alias(c) for c in rest]).select(*df.columns)
 
 
 def rows_matching_group_max(df: DataFrame, by: Sequence[str], measure: str,
