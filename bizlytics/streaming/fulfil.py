@@ -39,14 +39,27 @@ def _start(query_df: DataFrame, write, checkpoint: str, available_now: bool) ->
 # Pizzas and orders per hour ----------------------------------------------------
 
 def start_hourly_pizzas(spark: SparkSession, pizzas: DataFrame, home: str,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        late_after: str | None = None) -> StreamingQuery:
     """Count pizza rows per (one-hour window, order). The state key is fine
     grained, so it spreads over the state partitions; the per-hour result
-    (pizzas = sum, orders = number of keys) is read from the merged table."""
-    per_order = (pizzas.select(F.window("order_time", "1 hour").start.alias("window_start"),
-                               "order_id")
-                       .groupBy("window_start", "order_id")
-                       .agg(F.count(F.lit(1)).alias("pizzas")))
+    (pizzas = sum, orders = number of keys) is read from the merged table.
+
+    By default every late row still counts and the state keeps every
+    (hour, order) key. ``late_after`` (such as ``"2 hours"``) sets an
+    event-time watermark instead: windows older than the latest order time
+    minus that delay are final, their state is dropped, and rows arriving
+    for them are ignored, which bounds the state for endless streams.
+    """
+    # Event time must be a zoned timestamp for a watermark; the wall-clock
+    # order time converts there and back unchanged.
+    source = pizzas.withColumn("_event", F.col("order_time").cast("timestamp"))
+    if late_after:
+        source = source.withWatermark("_event", late_after)
+    per_order = (source.groupBy(F.window("_event", "1 hour").alias("w"), "order_id")
+                       .agg(F.count(F.lit(1)).alias("pizzas"))
+                       .select(F.col("w.start").cast("timestamp_ntz").alias("window_start"),
+                               "order_id", "pizzas"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         updates = batch.withColumn("window_day", F.to_date("window_start"))
