@@ -11,6 +11,8 @@ landed rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from bizlytics.functions.columns import money, month_start
-from bizlytics.sources.sinks import read_table, replace_partitions, table_exists
+from bizlytics.sources.sinks import read_table, replace_partitions, table_exists, upsert
 from bizlytics.sources.tables import read_table as read_source
 from bizlytics.streaming.sources import stream_home, table_stream
 
@@ -110,25 +112,33 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, meal
     """Merge one batch of order rows into the daily revenue table.
 
     1. Land the batch in the partitions (month, batch_id) of the landed
-       table; a replayed batch overwrites exactly its own partitions.
-    2. Recompute every (day, eatery) of the months the batch touches from all
-       landed rows of those months, and overwrite those month partitions of
-       the table. Distinct order counts are not additive, so days are
-       recomputed from rows rather than incremented; a late row costs one
-       month of landed rows, never the whole history.
-    3. Record the batch in the batch log.
+       table, sorted by day within each file; a replayed batch overwrites
+       exactly its own partitions.
+    2. Recompute every eatery of the days the batch touches from all landed
+       rows of those days: month partitions are pruned, and the day filter is
+       pushed into the Parquet scan, where the sorted files let it skip row
+       groups of other days. Distinct order counts are not additive, so days
+       are recomputed from rows rather than incremented; a late row costs
+       one day of landed rows, never the whole history.
+    3. Upsert those (day, eatery) rows into the month partitions of the
+       daily table (small, aggregated rows).
+    4. Record the batch in the batch log.
     Each step is idempotent, so a restart that replays the batch converges.
     """
     batch = batch.persist()  # read several times below; recomputable if lost
     rows = (batch.withColumn("delivr_month", month_start("order_date"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                 .sortWithinPartitions("order_date"))
     replace_partitions(rows, landed, ["delivr_month", "batch_id"])
-    months = [r[0] for r in batch.select(month_start("order_date")).distinct().collect()]
-    if months:
-        history = spark.read.parquet(landed).where(F.col("delivr_month").isin(months))
+    # The distinct days of one batch: bounded by the span the batch covers.
+    days = [r[0] for r in batch.select("order_date").distinct().collect()]
+    if days:
+        months = sorted({dt.date(d.year, d.month, 1) for d in days})
+        history = (spark.read.parquet(landed)
+                   .where(F.col("delivr_month").isin(months) & F.col("order_date").isin(days)))
         fresh = (daily_revenue(meals, history).to(DAILY_REVENUE_SCHEMA)
                  .withColumn("delivr_month", month_start("order_date")))
-        replace_partitions(fresh, table, ["delivr_month"])
+        upsert(spark, fresh, table, ["order_date", "eatery"], ["delivr_month"])
     log_row = batch.agg(F.count(F.lit(1)).alias("rows")).select(
         F.lit(batch_id).cast("bigint").alias("batch_id"), "rows")
     replace_partitions(log_row, log, ["batch_id"])
