@@ -93,5 +93,7 @@ def job_home(spark: SparkSession, job: str, source: str) -> str:
     """Folder below the shared work folder for one job reading one source
     folder: its checkpoints and output tables live there, so a rerun on the
     same source resumes or replaces, and other sources never mix in."""
-    digest = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    # Local paths are made absolute; URIs (s3a://, hdfs://, file:...) are kept.
+    key = source if "://" in source or source.startswith("file:") else os.path.abspath(source)
+    digest = hashlib.sha1(key.encode()).hexdigest()[:12]
     return work_path(spark, "jobs", job, digest)
