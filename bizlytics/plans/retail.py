@@ -117,11 +117,16 @@ def monthly_reviews(traffic: DataFrame, reviews: DataFrame, brands: DataFrame) -
                 .orderBy("brand", "month"))
 
 
+def _like_literal(word: str) -> str:
+    """A word as a LIKE pattern matching itself (wildcards escaped)."""
+    return word.replace("\\", "\\\\").replace("%", "\\%").replace("_", "\\_")
+
+
 def mentions_any(column: str, words: Sequence[str]) -> Column:
     """True when the text holds any of ``words`` in any case; NULL for NULL."""
     test = None
     for w in words:
-        t = F.col(column).ilike(f"%{w}%")
+        t = F.col(column).ilike(f"%{_like_literal(w)}%")
         test = t if test is None else (test | t)
     return test
 

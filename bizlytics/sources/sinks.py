@@ -71,13 +71,20 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
     if not touched:
         return
     existing = spark.read.parquet(path).select(*updates.columns)
-    in_touched = None
-    for values in touched:
-        cond = None
-        for c, v in zip(partition_by, values):
-            term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
-            cond = term if cond is None else (cond & term)
-        in_touched = cond if in_touched is None else (in_touched | cond)
+    if len(partition_by) == 1:
+        c = F.col(partition_by[0])
+        known = [v[0] for v in touched if v[0] is not None]
+        in_touched = c.isin(known) if known else F.lit(False)
+        if len(known) < len(touched):
+            in_touched = in_touched | c.isNull()
+    else:
+        in_touched = None
+        for values in touched:
+            cond = None
+            for c, v in zip(partition_by, values):
+                term = F.col(c).isNull() if v is None else (F.col(c) == F.lit(v))
+                cond = term if cond is None else (cond & term)
+            in_touched = cond if in_touched is None else (in_touched | cond)
     kept = existing.where(in_touched).join(updates.select(*keys), list(keys), "left_anti")
     merged = kept.unionByName(updates).checkpoint(eager=True)
     replace_partitions(merged, path, partition_by)

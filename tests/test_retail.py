@@ -87,3 +87,11 @@ def test_rating_by_length_and_completeness(spark):
     traffic = spark.createDataFrame([("p0", None)], "product_id string, last_visited timestamp")
     c = retail.completeness(info, finance, traffic).first()
     assert tuple(c) == (4, 3, 1, 0)
+
+
+def test_keyword_words_are_literal_text(spark):
+    info = _info(spark, [("n0", "p0", "100% cotton"), ("n1", "p1", "1000 cotton"),
+                         ("n2", "p2", "snake_case"), ("n3", "p3", "snakeXcase")])
+    finance = _finance(spark, [(f"p{i}", 1.0, 1.0, 0.0, D(str(i + 1))) for i in range(4)])
+    k = retail.keyword_median(info, finance, ("0%", "e_c")).first()
+    assert (k.num_footwear_products, k.median_footwear_revenue) == (2, D("1"))
