@@ -37,11 +37,14 @@ def retention_flags(periods: DataFrame, user: str, period_name: str,
                     next_period=lambda p: F.add_months(p, 1),
                     periods_col: str = "periods") -> DataFrame:
     """One row per (user, period) with ``returned`` true when the user is also
-    active in the next calendar period."""
-    return (periods.select(user, F.col(periods_col), F.explode(periods_col).alias(period_name))
+    active in the next calendar period, and ``first`` true for the user's
+    first period (its registration)."""
+    return (periods.select(user, F.col(periods_col),
+                           F.posexplode(periods_col).alias("_pos", period_name))
                    .select(user, period_name,
                            F.array_contains(F.col(periods_col), next_period(F.col(period_name)))
-                            .alias("returned")))
+                            .alias("returned"),
+                           (F.col("_pos") == 0).alias("first")))
 
 
 def retention(df: DataFrame, user: str, time: str, period_name: str = "delivr_month",
