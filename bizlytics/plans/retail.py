@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from bizlytics.functions.columns import bucketize
 from bizlytics.operators.distribution import correlation, exact_quantiles
+from bizlytics.sources.sinks import materialise
 
 # Words that mark footwear in a product description, matched in any case.
 FOOTWEAR_WORDS = ("shoe", "trainer", "foot")
@@ -150,9 +151,11 @@ def other_median(info: DataFrame, finance: DataFrame,
     """The same for every other product: the description holds none of the
     words. A product without a description is left out, except when no
     product matches at all (there is nothing to compare it against), where
-    every product is kept. Whether anything matches is one existence probe."""
-    joined = info.select("product_id", "description").join(
-        finance.select("product_id", "revenue"), "product_id")
+    every product is kept. Whether anything matches is one existence probe;
+    the joined products are materialised once for the probe and the median
+    passes."""
+    joined = materialise(info.select("product_id", "description").join(
+        finance.select("product_id", "revenue"), "product_id"))
     hit = mentions_any("description", words)
     anything_matches = len(joined.where(hit).select("product_id").take(1)) > 0
     rows = joined.where(~hit) if anything_matches else joined

@@ -43,6 +43,15 @@ def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
+def materialise(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared checkpoint folder, its lineage cut: for a
+    derived table that several passes read, so its inputs are read once, and
+    a lost executor costs a re-read of the written files rather than a
+    recomputation from the raw tables."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when a Parquet table has been written at ``path``."""
     try:
