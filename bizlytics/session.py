@@ -27,6 +27,9 @@ DEFAULT_CONF = {
     "spark.sql.files.maxPartitionBytes": "128m",
     "spark.ui.enabled": "false",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Checkpointed intermediates (merges, tables read by several passes) are
+    # removed from the shared folder once nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state lives in RocksDB on local disk and is snapshotted into
     # the checkpoint, so large state does not sit on the JVM heap.
     "spark.sql.streaming.stateStore.providerClass":
