@@ -30,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
     "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    # Else every state partition reserves some megabytes of disk, however small it is.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 
 
@@ -50,7 +52,8 @@ def track_arrivals(spark: SparkSession, home: str) -> DataFrame:
     """Feed new files of ``home``/arrivals to the state; return for each digest
     its number of documents (``copies``) and the latest of them (``last``)."""
     session = spark.newSession()
-    for key, value in STATE_SETTINGS.items():
+    partitions = "spark.sql.shuffle.partitions"
+    for key, value in [*STATE_SETTINGS.items(), (partitions, spark.conf.get(partitions))]:
         session.conf.set(key, value)
     schema = spark.read.parquet(f"{home}/arrivals").schema
     seen = (session.readStream.schema(schema).parquet(f"{home}/arrivals")

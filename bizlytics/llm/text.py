@@ -6,6 +6,7 @@ tab, form feed and carriage return. ``bytes.split()`` cuts at exactly these.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bizlytics.session import work_path
+
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SLICE_BYTES = 8 << 20
@@ -26,6 +29,14 @@ def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder below the shared work folder:
+    for large tables, since checkpoints are not compressed."""
+    path = work_path(df.sparkSession, name, uuid.uuid4().hex)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lower_ascii(text: Column) -> Column:
     """Lower-case A-Z only; text without other letters takes the faster way."""
     plain = F.length(text) == F.octet_length(text)

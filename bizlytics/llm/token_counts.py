@@ -18,11 +18,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlytics.llm.text import slices, with_row_key
-from bizlytics.sources.sinks import materialise
+from bizlytics.llm.text import slices, stored, with_row_key
 from bizlytics.sources.tables import read_table
 
-FREQUENT_WORDS = 200_000  # words whose counts are sent to all tasks
+FREQUENT_WORDS = 300_000  # most words whose counts are sent to all tasks
 FREQUENT_BYTES = 64  # longest of them; bounds the table to some 15 MB
 
 
@@ -60,6 +59,20 @@ def count_pieces(words: DataFrame, tokenizer_json: str) -> DataFrame:
     return words.mapInArrow(encode, "word string, n long, pieces long")
 
 
+def frequent_words(words: DataFrame) -> DataFrame:
+    """The most frequent words, ``FREQUENT_WORDS`` at most: all those above a
+    frequency that a histogram of some hundred classes gives."""
+    words = (words.where(F.octet_length("word") <= FREQUENT_BYTES)
+             .withColumn("class", F.floor(F.log2("n") * 16)))
+    least, total = None, 0
+    for row in sorted(words.groupBy("class").count().collect(), reverse=True):
+        total += row["count"]
+        if total > FREQUENT_WORDS:
+            break
+        least = row["class"]
+    return words.where(F.lit(False) if least is None else F.col("class") >= least)
+
+
 def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = 2048,
                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Bytes and tokens of every text, and whether the tokens exceed ``limit``.
@@ -70,11 +83,9 @@ def count_tokens(documents: DataFrame, tokenizer_json: str, limit: int = 2048,
     columns are ignored, so their names cannot clash.
     """
     documents = documents.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    pieces = materialise(count_pieces(word_frequencies(documents), tokenizer_json))
-    frequent = (pieces.where(F.octet_length("word") <= FREQUENT_BYTES)
-                .orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).select("word", "pieces"))
+    pieces = stored(count_pieces(word_frequencies(documents), tokenizer_json), "word-pieces")
     known = documents.sparkSession.sparkContext.broadcast(
-        {w.encode(): n for w, n in frequent.collect()})
+        {w.encode(): n for w, n in frequent_words(pieces).select("word", "pieces").collect()})
 
     def per_document(batches):
         table = known.value
