@@ -9,9 +9,10 @@ in up to 23 places; a pair at 0.8 is expected to differ in 12, and fewer than on
 in a million such pairs shares no key.
 
 Texts with equal sets are one class from the start. In each key's bucket the
-classes are first compared with the smallest one only, which ties large groups
-together; then just those pairs are compared that are still in different groups.
-All links are confirmed on the full shingle sets.
+classes are first compared with the most typical one only, which ties large groups
+together; then just those pairs are compared that are still in different groups,
+with longer signatures of single bits, so that near misses drop out at once. All
+links are confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -30,8 +31,10 @@ from bizlytics.sources.tables import read_table
 CHUNKS, CHUNK = 12, 5
 PLACES = CHUNKS * CHUNK
 LEAST_EQUAL = 31  # equal minhashes of 60; a pair at 0.8 has fewer once in a million
+BITS = 1024  # of the long signatures; a pair at 0.8 differs in 102
+MOST_DIFFERENT = 148  # bits; such a pair differs in more once in a million
 BROADCAST_ROWS = 500_000  # text keys (16 bytes each) sent to all tasks
-NUMBERS = np.random.default_rng(11).integers(0, 2**63, 256, np.uint64) * 2 + 1
+NUMBERS = np.random.default_rng(11).integers(0, 2**63, 256 + BITS, np.uint64) * 2 + 1
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -51,11 +54,10 @@ def shingles(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
     return np.unique(mix(sum(parts[1:], parts[0]) + np.uint64(width)))
 
 
-def signature(items: np.ndarray) -> np.ndarray:
-    """Smallest value of the items under each of 60 hash functions."""
-    factors = NUMBERS[64:64 + PLACES]
-    return np.minimum.reduce([(items[i:i + 4096, None] * factors).min(axis=0)
-                              for i in range(0, len(items), 4096)])
+def signature(items: np.ndarray, factors: np.ndarray = NUMBERS[64:64 + PLACES]) -> np.ndarray:
+    """Smallest value of the items under each of the hash functions."""
+    return np.minimum.reduce([(items[i:i + 1024, None] * factors).min(axis=0)
+                              for i in range(0, len(items), 1024)])
 
 
 def index_keys(signatures: np.ndarray) -> np.ndarray:
@@ -105,13 +107,33 @@ def similar_sizes(a: str, b: str, percent: int) -> Column:
     return F.least(a, b) * 100 >= F.greatest(a, b) * percent
 
 
+def texts_of(nodes: DataFrame, classes: DataFrame, documents: DataFrame) -> DataFrame:
+    """``node`` and ``text`` of the given classes, for each copy of a text."""
+    wanted = materialise(classes.select("node", "text_key").join(nodes.distinct(), "node"))
+    few = wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
+    return (documents.select("text_key", "text")
+            .join(F.broadcast(wanted) if few else wanted, "text_key").select("node", "text"))
+
+
+def long_signatures(texts: DataFrame, words: int) -> DataFrame:
+    """A bit for each of ``BITS`` minhashes, as the long columns bits0, bits1, ..."""
+    columns = [f"bits{i}" for i in range(BITS // 64)]
+
+    def run(batches):
+        hashes = WordHashes()
+        for batch, own in slices(batches, "text"):
+            minima = [signature(shingles(t, words, hashes), NUMBERS[256:]) for t in own]
+            bits = np.packbits((np.array(minima) >> 20).astype(np.uint8) & 1, axis=1).view(np.int64)
+            yield pa.record_batch([batch.column("node"), *map(pa.array, bits.T.copy())], ["node", *columns])
+
+    made = texts.mapInArrow(run, "node long, " + ", ".join(f"{c} long" for c in columns))
+    return stored(made, "long-signatures").dropDuplicates(["node"])
+
+
 def confirm(pairs: DataFrame, classes: DataFrame, documents: DataFrame, words: int,
             percent: int) -> DataFrame:
     """Those pairs of classes whose full shingle sets are similar enough."""
     pairs = materialise(pairs)
-    wanted = materialise(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-                         .join(classes.select("node", "text_key"), "node"))
-    few = wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
 
     def run(batches):
         hashes = WordHashes()
@@ -119,10 +141,9 @@ def confirm(pairs: DataFrame, classes: DataFrame, documents: DataFrame, words: i
             sets = [shingles(t, words, hashes).view(np.int64) for t in texts]
             yield pa.record_batch({"node": batch.column("node"), "items": pa.array(sets, pa.list_(pa.int64()))})
 
-    texts = documents.select("text_key", "text").join(F.broadcast(wanted) if few else wanted, "text_key")
+    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), classes, documents)
     # Copies of a text give the same set; one of them is enough.
-    sets = stored(texts.select("node", "text").mapInArrow(run, "node long, items array<long>"),
-                  "shingle-sets").dropDuplicates(["node"])
+    sets = stored(texts.mapInArrow(run, "node long, items array<long>"), "shingle-sets").dropDuplicates(["node"])
     side = lambda name: sets.select(F.col("node").alias(name), F.col("items").alias(f"{name}_items"))
     both = F.size(F.array_intersect("a_items", "b_items"))
     union = F.size("a_items") + F.size("b_items") - both
@@ -150,9 +171,13 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80,
     classes = rows.join(members.select("node"), F.col("row_key") == F.col("node"))
 
     entries = classes.select("node", "n_shingles", F.explode("keys").alias("key"))
-    shared = (entries.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("key", "first"))
+    shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = stored(entries.join(shared, "key"), "shared-keys")
+    # The text that copies were made from shares more keys with them than they do
+    # with each other, so it is the best one to compare all of a bucket with.
+    shares = entries.groupBy("node").agg(F.sum("n").alias("shares"))
+    first = (entries.join(shares, "node").groupBy("key")
+             .agg(F.max(F.struct("shares", "node")).alias("first")).select("key", "first.node"))
     signatures = classes.select("node", "n_shingles", "signature")
 
     def look_up(pairs: DataFrame, name: str) -> DataFrame:
@@ -161,7 +186,8 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80,
 
     alike = (similar_sizes("a_n", "b_n", percent)
              & (equal_places(F.col("a_sig"), F.col("b_sig")) >= LEAST_EQUAL))
-    stars = entries.where("node <> first").select(F.col("first").alias("a"), F.col("node").alias("b")).distinct()
+    stars = (entries.join(first.withColumnRenamed("node", "a"), "key").where("a <> node")
+             .select("a", F.col("node").alias("b")).distinct())
     stars = look_up(look_up(stars, "a"), "b").where(alike).select("a", "b")
     links = materialise(confirm(stars, classes, documents, words, percent))
     groups = materialise(connected_components(links))
@@ -171,13 +197,16 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80,
               .withColumn("component", F.coalesce("component", "node")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
-    open_ = materialise(placed.join(mixed, "key").join(signatures.drop("n_shingles"), "node")
-                        .select("key", "node", "component", "n_shingles", "signature"))
-    side = lambda name: open_.select("key", F.col("node").alias(name), F.col("component").alias(f"{name}_group"),
-                                     F.col("n_shingles").alias(f"{name}_n"), F.col("signature").alias(f"{name}_sig"))
+    open_ = materialise(placed.join(mixed, "key").select("key", "node", "component", "n_shingles"))
+    bits = long_signatures(texts_of(open_.select("node"), classes, documents), words)
+    open_ = open_.join(bits, "node")
+    side = lambda name: open_.withColumnsRenamed({c: f"{name}_{c}" for c in open_.columns if c != "key"})
+    different = sum((F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}")))
+                     for i in range(BITS // 64)), F.lit(0))
     across = (side("a").join(side("b"), "key")
-              .where((F.col("a") < F.col("b")) & (F.col("a_group") != F.col("b_group")) & alike)
-              .select("a", "b").distinct())
+              .where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
+                     & similar_sizes("a_n_shingles", "b_n_shingles", percent) & (different <= MOST_DIFFERENT))
+              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
     links = links.union(confirm(across, classes, documents, words, percent))
     groups = materialise(connected_components(links))
 
