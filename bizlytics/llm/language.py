@@ -98,13 +98,13 @@ def learn_profiles(documents: DataFrame, text_col: str = "text",
 
 
 def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray],
-                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Id, ``lang_pred`` and ``score`` of every document, one row per input row.
+                     keep: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score`` of every document.
 
     The score is the cosine with the language's prototype, from 0 to 1. A text
     that is null or has no letter gets ``und`` and 0, as does every text if
     there are no profiles. Of equal scores the first language in code point
-    order wins. Other columns are ignored.
+    order wins. There is one result row per input row.
     """
     known = {lang: p / norm for lang, p in profiles.items() if (norm := np.linalg.norm(p))}
     names = [*known, UNKNOWN]
@@ -127,15 +127,15 @@ def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray],
             best = np.where(lettered & (len(names) > 1), cosine[:, :max(1, len(names) - 1)].argmax(axis=1),
                             len(names) - 1)
             yield pa.record_batch({
-                "id": batch.column("id"), "lang_pred": pa.array([names[i] for i in best]),
+                "row": batch.column("row"), "lang_pred": pa.array([names[i] for i in best]),
                 "score": pa.array(np.clip(cosine[np.arange(n), best], 0, 1).astype(np.float64))})
 
     text = F.col(text_col)
-    rows = documents.select(F.col(id_col).alias("id"), text.alias("text"),
+    rows = documents.select(F.struct(*keep).alias("row"), text.alias("text"),
                             F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return (rows.mapInArrow(predict, f"id {kind}, lang_pred string, score double")
-            .withColumnRenamed("id", id_col))
+    kind = rows.schema["row"].dataType.simpleString()
+    return (rows.mapInArrow(predict, f"row {kind}, lang_pred string, score double")
+            .select("row.*", "lang_pred", "score"))
 
 
 def is_held_out(id_col: str = "doc_id"):

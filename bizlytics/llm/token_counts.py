@@ -25,14 +25,15 @@ FREQUENT_WORDS = 300_000  # most words whose counts are sent to all tasks
 FREQUENT_BYTES = 64  # longest of them; bounds the table to some 15 MB
 
 
-def word_frequencies(documents: DataFrame, text_col: str = "text") -> DataFrame:
-    """Distinct words of all texts and how often each occurs."""
+def word_frequencies(documents: DataFrame, text_col: str = "text", lower: bool = False) -> DataFrame:
+    """Distinct words of all texts and how often each occurs; ``lower`` takes
+    A-Z in lower case."""
 
     def count(batches):
         for _, texts in slices(batches, text_col, 32 << 20):
             seen = Counter()
             for text in texts:
-                seen.update(text.split())
+                seen.update(text.lower().split() if lower else text.split())
             yield pa.record_batch({"word": pa.array(seen.keys(), pa.binary()).cast(pa.string()),
                                    "n": pa.array(seen.values(), pa.int64())})
 

@@ -1,5 +1,12 @@
+import os
+import sys
+
 import pytest
 
+ROOT = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+if ROOT not in sys.path:
+    sys.path.insert(0, ROOT)
+
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
 
 # Made-up texts with nulls, blanks, repeated rows and ids, and long words.
