@@ -36,6 +36,10 @@ class WeightedSampler:
         self.single = self.log_scale + self.rate * (self.shift - 1)
         self.hashes = WordHashes()
 
+    def level(self, draw: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """The quantised logarithm of the weights under the given draws."""
+        return np.floor(np.log(weights) / self.rate[draw] + self.shift[draw])
+
     def fingerprint(self, text: bytes) -> str:
         words = Counter(text.split())
         if not words:
@@ -45,22 +49,19 @@ class WeightedSampler:
         items = items[order]
         times = np.fromiter(words.values(), np.float32, len(words))[order]
         best = np.full(SAMPLES, np.inf, np.float32)
-        chosen = np.zeros(SAMPLES, np.uint64)
+        chosen, sample = np.zeros(SAMPLES, np.uint64), np.arange(SAMPLES)
         for start in range(0, len(items), 4096):
             part, weights = items[start:start + 4096], times[start:start + 4096]
-            draw = (part[:, None] * NUMBERS[64:64 + SAMPLES]) >> 48
+            draw = (NUMBERS[64:64 + SAMPLES, None] * part) >> 48
             value = self.single[draw]
-            level = np.zeros(draw.shape, np.uint64)
             many = np.flatnonzero(weights > 1)
-            at = draw[many]
-            rate, shift = self.rate[at], self.shift[at]
-            steps = np.floor(np.log(weights[many])[:, None] / rate + shift)
-            value[many] = self.log_scale[at] - rate * (steps - shift + 1)
-            level[many] = steps
-            first, sample = value.argmin(axis=0), np.arange(SAMPLES)
-            better = value[first, sample] < best
-            best[better] = value[first, sample][better]
-            chosen[better] = (part[first] * NUMBERS[2] + level[first, sample] * NUMBERS[3])[better]
+            at = draw[:, many]
+            value[:, many] = self.log_scale[at] - self.rate[at] * (self.level(at, weights[many]) - self.shift[at] + 1)
+            first = value.argmin(axis=1)
+            least, level = value[sample, first], self.level(draw[sample, first], weights[first])
+            better = least < best
+            best[better] = least[better]
+            chosen[better] = (part[first] * NUMBERS[2] + level.astype(np.int64).view(np.uint64) * NUMBERS[3])[better]
         return (mix(chosen) >> 40).astype(np.uint8).tobytes().hex()
 
 

@@ -170,12 +170,13 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
     totals = np.maximum(totals, PRIOR)
     shares = np.concatenate([[ends + PRIOR], totals[1:], [counts[w] for w in own]])
     model = train(training, {w: ENDINGS + 1 + i for i, w in enumerate(own)}, shares / shares.sum())
-    shared = documents.sparkSession.sparkContext.broadcast((model, counts, np.log10(totals)))
+    logs = {w: float(np.log10(c + PRIOR)) for w, c in counts.items()}
+    shared = documents.sparkSession.sparkContext.broadcast((model, logs, np.log10(totals).tolist()))
     unit = float(np.log10(n + PRIOR * (distinct + 1)))
     end = float(np.log10((ends if ends else 0) + PRIOR))
 
     def score(batches):
-        model, counts, totals = shared.value
+        model, logs, totals = shared.value
         for batch, texts in slices(batches, "text", 32 << 20):
             texts = [t.lower().split() for t in texts]
             likelihood = model.log10_likelihood([model.classes(t) for t in texts])
@@ -185,8 +186,8 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
             for i, (row, text) in enumerate(zip(rows, texts)):
                 seen, value = int(ends > 0), end
                 for word, k in Counter(text).items():
-                    if c := counts.get(word):
-                        part = k * np.log10(c + PRIOR)
+                    if (part := logs.get(word)) is not None:
+                        part *= k
                         value += part
                         seen += k
                     else:

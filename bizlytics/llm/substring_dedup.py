@@ -2,7 +2,7 @@
 
 A window is a run of ``length`` words. Every window is represented by one short
 anchor in it, chosen by hash, so equal windows have equal anchors and only about
-one word in five starts one. Anchors found in a single document settle most of
+one word in four starts one. Anchors found in a single document settle most of
 the corpus. Only windows around the others are compared, by their 64-bit hashes:
 the smallest id that has a window keeps it.
 
@@ -22,7 +22,7 @@ from bizlytics.llm.text import WordHashes, slices, stored
 from bizlytics.sources.sinks import materialise
 from bizlytics.sources.tables import read_table
 
-ANCHOR = 4  # words of an anchor
+ANCHOR = 7  # words of an anchor; shorter ones repeat by chance
 MAP_WORDS = 1 << 21  # 64-bit words of the bitmap
 BROADCAST_ROWS = 300_000  # documents whose spans (some 50 bytes each) go to all tasks
 
@@ -51,14 +51,14 @@ def repeated_anchors(documents: DataFrame, length: int) -> np.ndarray:
         for batch, texts in slices(batches, "text"):
             found = [np.unique(window_anchors(ids, length)) if len(ids := word_ids(t, hashes)) >= length
                      else np.zeros(0, np.uint64) for t in texts]
-            owner = np.repeat(batch.column("text_key").to_numpy(), [*map(len, found)])
+            owner = np.repeat(batch.column("rank").to_numpy(), [*map(len, found)])
             yield pa.record_batch({"anchor": pa.array(np.concatenate(found).view(np.int64)),
-                                   "text_key": pa.array(owner)})
+                                   "rank": pa.array(owner)})
 
     place = F.col("anchor").bitwiseAND(MAP_WORDS - 1).alias("place")
     bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(anchor, 58) as int))")
-    bits = (documents.select("text", "text_key").mapInArrow(run, "anchor long, text_key long")
-            .groupBy("anchor").agg(F.min("text_key").alias("low"), F.max("text_key").alias("high"))
+    bits = (documents.select("text", "rank").mapInArrow(run, "anchor long, rank long")
+            .groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
             .where("low < high").groupBy(place).agg(F.bit_or(bit).alias("bits")).toArrow())
     bitmap = np.zeros(MAP_WORDS, np.int64)
     bitmap[bits["place"].to_numpy()] = bits["bits"].to_numpy()
