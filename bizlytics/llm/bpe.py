@@ -31,7 +31,7 @@ LETTER, NUMBER = r"A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\u024f", r"0-9\xb2\x
 SPLIT = (r" ?[{L}]+| ?[{N}]+|'(?:s|t|re|ve|m|ll|d)| ?[^{S}{L}{N}]+|[{S}]+(?![^{S}])|[{S}]+")
 LATIN = re.compile(r"[\x00-\u024f\u2010-\u2027]*")
 LATIN_SPLIT = re.compile(SPLIT.format(L=LETTER, N=NUMBER, S=SPACE))
-MEMO_WORDS = 300_000  # encoded words that a task remembers
+MEMO_WORDS = 150_000  # encoded words that a task remembers
 MEMO_CHARS = 100  # longest word remembered
 SHORT_WORD = 24  # bytes; longer words are merged one by one
 
@@ -136,7 +136,7 @@ class BytePairCodec:
             return np.zeros(0, bool)
         new = keys[~np.isin(keys, self.known_pairs, assume_unique=True)]
         if new.size:
-            if len(self.known_pairs) > 2_000_000:
+            if len(self.known_pairs) > 1_000_000:
                 self.known_pairs, new = np.zeros(0, np.int64), keys
                 self.known_apart = np.zeros(0, bool)
             pairs = np.concatenate([self.known_pairs, new])

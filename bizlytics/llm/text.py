@@ -19,7 +19,7 @@ from bizlytics.session import work_path
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SLICE_BYTES = 8 << 20
+SLICE_BYTES = 4 << 20
 
 
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
@@ -70,7 +70,7 @@ def _part(batch, texts, start, end):
 class WordHashes(dict):
     """64-bit hashes of words, each computed once while it stays in memory."""
 
-    def __init__(self, most: int = 400_000):
+    def __init__(self, most: int = 200_000):
         super().__init__()
         self.most = most
 
