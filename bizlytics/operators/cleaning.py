@@ -26,10 +26,11 @@ def null_if_missing(c) -> Column:
 
 def leading_number(c, pattern: str, cast: str) -> tuple[Column, Column]:
     """(value, readable) for a text matching ``pattern`` whose first group is
-    the number; a missing text gives (NULL, readable)."""
+    the number; a missing text gives (NULL, readable), a number that ``cast`` cannot hold
+    (NULL, not readable)."""
     text = null_if_missing(c)
-    ok = text.isNull() | text.rlike(pattern)
-    value = F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).cast(cast))
+    value = F.when(text.rlike(pattern), F.regexp_extract(text, pattern, 1).try_cast(cast))
+    ok = text.isNull() | value.isNotNull()
     return value, ok
 
 
@@ -48,8 +49,8 @@ def id_list(c) -> tuple[Column, Column]:
     repeats."""
     text = null_if_missing(c)
     pieces = F.transform(F.split(text, ","), lambda x: F.trim(x))
-    readable = F.forall(pieces, lambda x: x.rlike(r"^[0-9]+$"))
-    values = F.transform(pieces, lambda x: x.cast("int"))
+    readable = F.forall(pieces, lambda x: x.rlike(r"^[0-9]+$") & x.try_cast("int").isNotNull())
+    values = F.transform(pieces, lambda x: x.try_cast("int"))
     empty = F.array().cast("array<int>")
     ok = text.isNull() | readable
     return F.when(text.isNull(), empty).when(readable, values), ok

@@ -78,7 +78,8 @@ def profit_bottom(meals: DataFrame, orders: DataFrame, k: int = 5) -> DataFrame:
 
 def lifetime_value(meals: DataFrame, orders: DataFrame) -> DataFrame:
     """Mean profit per user with a non-NULL profit, unrounded."""
-    return user_profit(meals, orders).agg(F.avg("profit").cast("double").alias("ltv"))
+    return user_profit(meals, orders).agg(
+        F.try_divide(F.sum("profit").cast("double"), F.count("profit")).alias("ltv"))
 
 
 # Jobs ------------------------------------------------------------------------

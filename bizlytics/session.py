@@ -86,7 +86,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """A path below the shared folder, for tables a job writes for itself."""
-    base = shared_dir(spark)
+    # Below the checkpoint folder as configured: Spark itself adds a new random
+    # folder to it in every application, where no later run would find anything.
+    base = spark.sparkContext.getConf().get("spark.checkpoint.dir") or shared_dir(spark)
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, *parts)

@@ -59,4 +59,5 @@ def write_delimited(df: DataFrame, path: str, sep: str = ",") -> None:
     (df.write.mode("overwrite")
        .option("header", True).option("sep", sep)
        .option("quote", '"').option("escape", '"')
+       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
        .csv(path))

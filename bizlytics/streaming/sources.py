@@ -3,7 +3,7 @@
 A table arrives as Parquet files in a folder. ``table_stream`` reads the
 files in arrival order, ``max_files`` per micro-batch, with the schema taken
 from the files already there (a stream needs its schema up front). When the
-folder holds several tables, one file per table, ``file_name`` picks one.
+folder holds several tables, ``file_name`` picks one, be it a file or a folder of files.
 """
 
 from __future__ import annotations
@@ -18,8 +18,12 @@ from bizlytics.session import job_home
 def table_stream(spark: SparkSession, folder: str, file_name: str | None = None,
                  max_files: int = 1) -> DataFrame:
     if file_name:
-        schema = spark.read.parquet(os.path.join(folder, file_name)).schema
-        reader = spark.readStream.schema(schema).option("pathGlobFilter", file_name)
+        path = os.path.join(folder, file_name)
+        schema = spark.read.parquet(path).schema
+        # A pattern that fits just this name: a stream takes no path of a single
+        # file, but it takes a pattern, whether a file or a folder of files fits.
+        folder = f"{path[:-1]}[{path[-1]}]"
+        reader = spark.readStream.schema(schema)
     else:
         schema = spark.read.parquet(folder).schema
         reader = spark.readStream.schema(schema)
