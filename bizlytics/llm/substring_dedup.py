@@ -1,10 +1,15 @@
 """Remove passages that an earlier document already has.
 
-A window is a run of ``length`` words. Every window is represented by one short
-anchor in it, chosen by hash, so equal windows have equal anchors and only about
-one word in four starts one. Anchors found in a single document settle most of
-the corpus. Only windows around the others are compared, by their 64-bit hashes:
-the smallest id that has a window keeps it.
+A window is a run of ``length`` words. Texts are first cut into passages of some
+thirty windows, at places that their words alone decide, so that a copied part is
+cut alike wherever it stands. A passage that a smaller id has too is settled as a
+whole; whatever it holds also stands in the first document that has it.
+
+The windows left are compared one by one. Each is represented by one short anchor
+in it, chosen by hash, so equal windows have equal anchors and only about one word
+in four starts one. Anchors found in a single document settle most of the corpus.
+Windows around the others are compared by their 64-bit hashes: the smallest id
+that has a window keeps it.
 
 Which anchors repeat is sent to all tasks as a bitmap of fixed size. On a corpus
 that fills it, more windows are compared, with the same result.
@@ -19,12 +24,12 @@ from pyspark.sql import functions as F
 
 from bizlytics.llm.near_dedup import NUMBERS, mix
 from bizlytics.llm.text import WordHashes, slices, stored
-from bizlytics.sources.sinks import materialise
 from bizlytics.sources.tables import read_table
 
 ANCHOR = 7  # words of an anchor; shorter ones repeat by chance
 MAP_WORDS = 1 << 21  # 64-bit words of the bitmap
-BROADCAST_ROWS = 300_000  # documents whose spans (some 50 bytes each) go to all tasks
+CUT = 8  # a passage ends at one of so many changes of the anchor
+BROADCAST_SPANS = 6_000_000  # numbers of 8 bytes that go to all tasks
 
 
 def runs(ids: np.ndarray, length: int) -> np.ndarray:
@@ -44,53 +49,96 @@ def word_ids(text: bytes, hashes: WordHashes) -> np.ndarray:
     return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
 
 
-def repeated_anchors(documents: DataFrame, length: int) -> np.ndarray:
-    """Bitmap of the anchors that more than one document has."""
+def passages(ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and span of the passages of a text. A span is the number of windows
+    in the upper, the first one in the lower half of a 64-bit number."""
+    anchors = window_anchors(ids, length)
+    ends = (anchors[1:] != anchors[:-1]) & ((anchors[1:] >> 20) % CUT == 0)
+    starts = np.concatenate([[0], np.flatnonzero(ends) + 1])
+    sizes = np.diff(starts, append=len(anchors))
+    return np.add.reduceat(mix(runs(ids, length)), starts), (sizes << 32) + starts
+
+
+def covered(spans: pa.ListScalar, size: int, beyond: int = 0) -> np.ndarray:
+    """Which of ``size`` places are in a span or up to ``beyond`` places after it."""
+    change = np.zeros(size + 1, np.int64)
+    if spans.is_valid:
+        spans = spans.values.to_numpy()
+        starts = spans & 0xFFFFFFFF
+        np.add.at(change, starts, 1)
+        np.add.at(change, starts + (spans >> 32) + beyond, -1)
+    return np.cumsum(change[:-1]) > 0
+
+
+def find_items(documents: DataFrame, length: int, pick) -> DataFrame:
+    """``item``, ``span``, ``rank`` and ``text_key`` of what ``pick`` finds in the
+    word ids of a text and the spans settled before."""
     def run(batches):
         hashes = WordHashes()
         for batch, texts in slices(batches, "text"):
-            found = [np.unique(window_anchors(ids, length)) if len(ids := word_ids(t, hashes)) >= length
-                     else np.zeros(0, np.uint64) for t in texts]
-            owner = np.repeat(batch.column("rank").to_numpy(), [*map(len, found)])
-            yield pa.record_batch({"anchor": pa.array(np.concatenate(found).view(np.int64)),
-                                   "rank": pa.array(owner)})
-
-    place = F.col("anchor").bitwiseAND(MAP_WORDS - 1).alias("place")
-    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(anchor, 58) as int))")
-    bits = (documents.select("text", "rank").mapInArrow(run, "anchor long, rank long")
-            .groupBy("anchor").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+            items, spans = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            counts = np.zeros(len(texts), np.int64)
+            for i, (text, settled) in enumerate(zip(texts, batch.column("spans"))):
+                if len(ids := word_ids(text, hashes)) >= length:
+                    found = pick(ids, settled)
+                    items.append(found[0])
+                    spans.append(found[1])
+                    counts[i] = len(found[0])
+            yield pa.record_batch({
+                "item": pa.array(np.concatenate(items).view(np.int64)), "span": pa.array(np.concatenate(spans)),
+                **{c: pa.array(np.repeat(batch.column(c).to_numpy(), counts)) for c in ("rank", "text_key")}})
+
+    return (documents.select("text", "spans", "rank", "text_key")
+            .mapInArrow(run, "item long, span long, rank long, text_key long"))
+
+
+def seen_before(found: DataFrame) -> DataFrame:
+    """``text_key`` and ``span`` of the items that a smaller id also has."""
+    first = (found.groupBy("item").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+             .where("low < high").select("item", "low"))
+    return found.join(first, "item").where("low < rank").select("text_key", "span")
+
+
+def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
+    """``documents`` with the list of their spans, null if they have none."""
+    listed = stored(spans.groupBy("text_key").agg(F.collect_set("span").alias("spans")), "spans")
+    numbers = listed.agg(F.sum(F.size("spans") + 4)).first()[0] or 0
+    return documents.join(F.broadcast(listed) if numbers <= BROADCAST_SPANS else listed, "text_key", "left")
+
+
+def repeated_anchors(documents: DataFrame, length: int) -> np.ndarray:
+    """Bitmap of the anchors that more than one document has outside its spans."""
+    def pick(ids, settled):
+        anchors = window_anchors(ids, length)
+        found = np.unique(anchors[~covered(settled, len(anchors))])
+        return found, np.zeros(len(found), np.int64)
+
+    place = F.col("item").bitwiseAND(MAP_WORDS - 1).alias("place")
+    bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(item, 58) as int))")
+    bits = (find_items(documents, length, pick)
+            .groupBy("item").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
             .where("low < high").groupBy(place).agg(F.bit_or(bit).alias("bits")).toArrow())
     bitmap = np.zeros(MAP_WORDS, np.int64)
     bitmap[bits["place"].to_numpy()] = bits["bits"].to_numpy()
     return bitmap.view(np.uint64)
 
 
-def repeated_windows(documents: DataFrame, length: int) -> DataFrame:
-    """``text_key`` and ``starts`` of the windows that a smaller id also has."""
+def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
+    """``text_key`` and ``span`` of the windows that a smaller id also has."""
+    unsettled = documents.withColumn("spans", F.lit(None).cast("array<long>"))
+    found = stored(find_items(unsettled, length, lambda ids, _: passages(ids, length)), "passages")
+    settled = stored(seen_before(found), "repeated-passages")
+    documents = with_spans(documents, settled)
     shared = documents.sparkSession.sparkContext.broadcast(repeated_anchors(documents, length))
 
-    def run(batches):
-        hashes, bitmap = WordHashes(), shared.value
-        for batch, texts in slices(batches, "text"):
-            windows, starts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int32)]
-            counts = np.zeros(len(texts), np.int64)
-            for i, text in enumerate(texts):
-                if len(ids := word_ids(text, hashes)) >= length:
-                    anchors = window_anchors(ids, length)
-                    hit = np.flatnonzero(bitmap[anchors & (MAP_WORDS - 1)] >> (anchors >> 58) & 1)
-                    windows.append(runs(ids, length)[hit])
-                    starts.append(hit.astype(np.int32))
-                    counts[i] = len(hit)
-            yield pa.record_batch({
-                "window": pa.array(np.concatenate(windows).view(np.int64)),
-                "start": pa.array(np.concatenate(starts)),
-                **{c: pa.array(np.repeat(batch.column(c).to_numpy(), counts)) for c in ("rank", "text_key")}})
+    def pick(ids, settled):
+        bitmap, anchors = shared.value, window_anchors(ids, length)
+        hit = (bitmap[anchors & (MAP_WORDS - 1)] >> (anchors >> 58) & 1).astype(bool)
+        hit = np.flatnonzero(hit & ~covered(settled, len(anchors)))
+        return runs(ids, length)[hit], hit + (1 << 32)
 
-    found = stored(documents.mapInArrow(run, "window long, start int, rank long, text_key long"), "windows")
-    first = (found.groupBy("window").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
-             .where("low < high").select("window", "low"))
-    return (found.join(first, "window").where("low < rank")
-            .groupBy("text_key").agg(F.sort_array(F.collect_set("start")).alias("starts")))
+    windows = stored(find_items(documents, length, pick), "windows")
+    return settled.union(seen_before(windows))
 
 
 def remove_repeats(documents: DataFrame, length: int = 13, id_col: str = "doc_id",
@@ -106,22 +154,17 @@ def remove_repeats(documents: DataFrame, length: int = 13, id_col: str = "doc_id
     documents = documents.select(
         F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
         rank.alias("rank"), F.xxhash64(rank, F.col(text_col)).alias("text_key"))
-    spans = materialise(repeated_windows(documents.drop("id"), length))
-    few = spans.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    marked = documents.join(F.broadcast(spans) if few else spans, "text_key", "left")
+    marked = with_spans(documents, repeated_spans(documents.drop("id"), length))
 
     def run(batches):
         for batch, texts in slices(batches, "text"):
             total, removed, kept = [], [], []
-            for text, starts in zip(texts, batch.column("starts")):
+            for text, spans in zip(texts, batch.column("spans")):
                 words = text.split()
                 total.append(len(words))
-                if starts.is_valid:
-                    change = np.zeros(len(words) + 1, np.int64)
-                    starts = starts.values.to_numpy()
-                    change[starts] += 1
-                    change[starts + length] -= 1
-                    words = [w for w, n in zip(words, np.cumsum(change)) if not n]
+                if spans.is_valid:
+                    gone = covered(spans, len(words), length - 1)
+                    words = [w for w, g in zip(words, gone.tolist()) if not g]
                 removed.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
             yield pa.record_batch({"id": batch.column("id"), "n_words": pa.array(total, pa.int64()),
@@ -129,7 +172,7 @@ def remove_repeats(documents: DataFrame, length: int = 13, id_col: str = "doc_id
                                    "text": pa.array(kept, pa.binary()).cast(pa.string())})
 
     kind = documents.schema["id"].dataType.simpleString()
-    return (marked.select("id", "text", "starts")
+    return (marked.select("id", "text", "spans")
             .mapInArrow(run, f"id {kind}, n_words long, n_removed long, text string")
             .withColumnsRenamed({"id": id_col, "text": text_col}))
 
