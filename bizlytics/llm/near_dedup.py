@@ -11,8 +11,9 @@ in a million such pairs shares no key.
 Texts with equal sets are one class from the start. In each key's bucket the
 classes are first compared with the most typical one only, which ties large groups
 together; then just those pairs are compared that are still in different groups,
-with longer signatures of single bits, so that near misses drop out at once. All
-links are confirmed on the full shingle sets.
+with longer signatures of single bits, so that near misses drop out at once, and
+each pair only at the first key it shares. All links are confirmed on the full
+shingle sets.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from bizlytics.sources.tables import read_table
 
 CHUNKS, CHUNK = 12, 5
 PLACES = CHUNKS * CHUNK
+PLACE_BITS = 12  # kept of each minhash; a chunk fits into a 64-bit number
+LOWEST_BITS = sum(1 << PLACE_BITS * i for i in range(CHUNK))
 LEAST_EQUAL = 31  # equal minhashes of 60; a pair at 0.8 has fewer once in a million
 BITS = 1024  # of the long signatures; a pair at 0.8 differs in 102
 MOST_DIFFERENT = 148  # bits; such a pair differs in more once in a million
@@ -60,9 +63,9 @@ def signature(items: np.ndarray, factors: np.ndarray = NUMBERS[64:64 + PLACES])
                               for i in range(0, len(items), 1024)])
 
 
-def index_keys(signatures: np.ndarray) -> np.ndarray:
+def index_keys(places: np.ndarray) -> np.ndarray:
     """The 60 keys of each signature: every chunk without each of its places."""
-    parts = ((signatures >> 16) & 0xFFFF) * NUMBERS[128:128 + PLACES]
+    parts = places * NUMBERS[128:128 + PLACES]
     chunks = parts.reshape(-1, CHUNKS, CHUNK)
     rest = chunks.sum(axis=2, keepdims=True) - chunks
     return mix(rest.reshape(-1, PLACES) + NUMBERS[190:190 + PLACES])
@@ -74,33 +77,49 @@ def sketch(documents: DataFrame, words: int) -> DataFrame:
         hashes = WordHashes()
         for batch, texts in slices(batches, "text"):
             sets = [shingles(t, words, hashes) for t in texts]
-            minima = np.zeros((len(sets), 64), np.uint64)
-            for row, items in zip(minima, sets):
+            places = np.zeros((len(sets), PLACES), np.uint64)
+            for row, items in zip(places, sets):
                 if len(items):
-                    row[:PLACES] = signature(items)
-            keys = index_keys(minima[:, :PLACES]).view(np.int64).ravel()
-            packed = (minima >> 16).astype(np.uint8).view(np.int64).ravel()
+                    row[:] = signature(items) >> 16 & (1 << PLACE_BITS) - 1
+            keys = index_keys(places).view(np.int64).ravel()
+            shifts = np.arange(CHUNK, dtype=np.uint64) * PLACE_BITS
+            chunks = (places.reshape(-1, CHUNK) << shifts).sum(axis=1).view(np.int64)
             listed = lambda values, n: pa.ListArray.from_arrays(
                 pa.array(np.arange(0, len(values) + 1, n), pa.int32()), pa.array(values))
             columns = {c: batch.column(c) for c in ("row_key", "id", "text_key")}
             yield pa.record_batch(columns | {
                 "n_shingles": pa.array(map(len, sets), pa.int64()),
                 "set_key": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
-                "keys": listed(keys, PLACES), "signature": listed(packed, 8)})
+                "keys": listed(keys, PLACES), "signature": listed(chunks, CHUNKS)})
 
     kind = documents.schema["id"].dataType.simpleString()
     return documents.mapInArrow(run, f"row_key long, id {kind}, text_key string, n_shingles long, "
                                      "set_key binary, keys array<long>, signature array<long>")
 
 
-def equal_places(a: Column, b: Column) -> Column:
-    """Equal minhashes of two packed signatures, which hold a byte for each."""
-    def differing(x, y):
-        d = x.bitwiseXOR(y)
-        for shift in (4, 2, 1):  # gathers the bits of each byte in its lowest one
-            d = d.bitwiseOR(F.shiftrightunsigned(d, shift))
-        return F.bit_count(d.bitwiseAND(F.lit(0x0101010101010101)))
-    return F.lit(PLACES) - F.aggregate(F.zip_with(a, b, differing), F.lit(0), lambda x, y: x + y)
+def errors(difference: Column) -> Column:
+    """Number of places with a bit set in the exclusive or of two chunks."""
+    for shift in (6, 3, 1, 1):  # gathers the bits of each place in its lowest one
+        difference = difference.bitwiseOR(F.shiftrightunsigned(difference, shift))
+    return F.bit_count(difference.bitwiseAND(F.lit(LOWEST_BITS)))
+
+
+def differences(a: str, b: str) -> Column:
+    return F.zip_with(a, b, lambda x, y: x.bitwiseXOR(y))
+
+
+def equal_places(a: str, b: str) -> Column:
+    """Equal minhashes of two signatures."""
+    return F.lit(PLACES) - F.aggregate(differences(a, b), F.lit(0), lambda n, d: n + errors(d))
+
+
+def first_shared(place: str, a: str, b: str) -> Column:
+    """Whether two signatures that share the key of ``place`` share none before it.
+    Equal chunks share all their keys, chunks with one error only that without it."""
+    chunk = F.floor(F.col(place) / CHUNK).cast("int")
+    before = F.exists(F.slice(differences(a, b), F.lit(1), chunk), lambda d: errors(d) <= 1)
+    same = F.element_at(a, chunk + 1) == F.element_at(b, chunk + 1)
+    return ((F.col(place) % CHUNK == 0) | ~same) & ~before
 
 
 def similar_sizes(a: str, b: str, percent: int) -> Column:
@@ -170,7 +189,7 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80,
     members = materialise(members)
     classes = rows.join(members.select("node"), F.col("row_key") == F.col("node"))
 
-    entries = classes.select("node", "n_shingles", F.explode("keys").alias("key"))
+    entries = classes.select("node", "n_shingles", F.posexplode("keys").alias("place", "key"))
     shared = entries.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = stored(entries.join(shared, "key"), "shared-keys")
     # The text that copies were made from shares more keys with them than they do
@@ -185,7 +204,7 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80,
                                             F.col("signature").alias(f"{name}_sig")), name)
 
     alike = (similar_sizes("a_n", "b_n", percent)
-             & (equal_places(F.col("a_sig"), F.col("b_sig")) >= LEAST_EQUAL))
+             & (equal_places("a_sig", "b_sig") >= LEAST_EQUAL))
     stars = (entries.join(first.withColumnRenamed("node", "a"), "key").where("a <> node")
              .select("a", F.col("node").alias("b")).distinct())
     stars = look_up(look_up(stars, "a"), "b").where(alike).select("a", "b")
@@ -197,16 +216,17 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80,
               .withColumn("component", F.coalesce("component", "node")))
     mixed = (placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .where("low < high").select("key"))
-    open_ = materialise(placed.join(mixed, "key").select("key", "node", "component", "n_shingles"))
+    open_ = materialise(placed.join(mixed, "key").select("key", "place", "node", "component", "n_shingles"))
     bits = long_signatures(texts_of(open_.select("node"), classes, documents), words)
-    open_ = open_.join(bits, "node")
+    open_ = open_.join(bits.join(signatures.select("node", "signature"), "node"), "node")
     side = lambda name: open_.withColumnsRenamed({c: f"{name}_{c}" for c in open_.columns if c != "key"})
     different = sum((F.bit_count(F.col(f"a_bits{i}").bitwiseXOR(F.col(f"b_bits{i}")))
                      for i in range(BITS // 64)), F.lit(0))
     across = (side("a").join(side("b"), "key")
               .where((F.col("a_node") < F.col("b_node")) & (F.col("a_component") != F.col("b_component"))
-                     & similar_sizes("a_n_shingles", "b_n_shingles", percent) & (different <= MOST_DIFFERENT))
-              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct())
+                     & similar_sizes("a_n_shingles", "b_n_shingles", percent) & (different <= MOST_DIFFERENT)
+                     & first_shared("a_place", "a_signature", "b_signature"))
+              .select(F.col("a_node").alias("a"), F.col("b_node").alias("b")))
     links = links.union(confirm(across, classes, documents, words, percent))
     groups = materialise(connected_components(links))
 
