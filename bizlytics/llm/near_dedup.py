@@ -34,8 +34,8 @@ PLACES = CHUNKS * CHUNK
 PLACE_BITS = 12  # kept of each minhash; a chunk fits into a 64-bit number
 LOWEST_BITS = sum(1 << PLACE_BITS * i for i in range(CHUNK))
 LEAST_EQUAL = 31  # equal minhashes of 60; a pair at 0.8 has fewer once in a million
-BITS = 1024  # of the long signatures; a pair at 0.8 differs in 102
-MOST_DIFFERENT = 148  # bits; such a pair differs in more once in a million
+BITS = 2048  # of the long signatures; a pair at 0.8 differs in 205
+MOST_DIFFERENT = 273  # bits; such a pair differs in more once in a million
 BROADCAST_ROWS = 500_000  # text keys (16 bytes each) sent to all tasks
 NUMBERS = np.random.default_rng(11).integers(0, 2**63, 256 + BITS, np.uint64) * 2 + 1
 
@@ -59,8 +59,8 @@ def shingles(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
 
 def signature(items: np.ndarray, factors: np.ndarray = NUMBERS[64:64 + PLACES]) -> np.ndarray:
     """Smallest value of the items under each of the hash functions."""
-    return np.minimum.reduce([(items[i:i + 1024, None] * factors).min(axis=0)
-                              for i in range(0, len(items), 1024)])
+    return np.minimum.reduce([(items[i:i + 512, None] * factors).min(axis=0)
+                              for i in range(0, len(items), 512)])
 
 
 def index_keys(places: np.ndarray) -> np.ndarray:
@@ -160,7 +160,9 @@ def confirm(pairs: DataFrame, classes: DataFrame, documents: DataFrame, words: i
             sets = [shingles(t, words, hashes).view(np.int64) for t in texts]
             yield pa.record_batch({"node": batch.column("node"), "items": pa.array(sets, pa.list_(pa.int64()))})
 
-    texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("node")), classes, documents)
+    # Each side is reduced on its own, before any shuffle of a row for each pair.
+    nodes = pairs.select(F.col("a").alias("node")).distinct().union(pairs.select("b").distinct())
+    texts = texts_of(nodes, classes, documents)
     # Copies of a text give the same set; one of them is enough.
     sets = stored(texts.mapInArrow(run, "node long, items array<long>"), "shingle-sets").dropDuplicates(["node"])
     side = lambda name: sets.select(F.col("node").alias(name), F.col("items").alias(f"{name}_items"))

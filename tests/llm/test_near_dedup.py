@@ -6,6 +6,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from bizlytics.llm import near_dedup
 from bizlytics.llm.components import connected_components
 from bizlytics.llm.near_dedup import drop_near_copies, find_near_copies, index_keys
 
@@ -78,3 +79,18 @@ def test_keys_are_shared_up_to_one_error_per_chunk():
 def test_components(spark, edges, want):
     table = spark.createDataFrame(edges, "a long, b long")
     assert {r.node: r.component for r in connected_components(table).collect()} == want
+
+
+def test_pairs_meet_once(spark):
+    """Of the keys that two signatures share, just one counts as the first."""
+    rng = np.random.default_rng(5)
+    places = rng.integers(0, 4096, (40, near_dedup.PLACES)).astype(np.uint64)
+    other = np.where(rng.random(places.shape) < np.linspace(0, 0.9, 40)[:, None], places ^ np.uint64(9), places)
+    shared = near_dedup.index_keys(places) == near_dedup.index_keys(other)
+    packed = lambda p: [[sum(int(x) << 12 * i for i, x in enumerate(c)) for c in row.reshape(-1, 5)] for row in p]
+    rows = [(pair, place, a, b) for pair, (a, b) in enumerate(zip(packed(places), packed(other)))
+            for place in np.flatnonzero(shared[pair]).tolist()]
+    found = (spark.createDataFrame(rows, "pair int, place int, a array<long>, b array<long>")
+             .where(near_dedup.first_shared("place", "a", "b")).select("pair", "place").collect())
+    assert 5 < len(found) < 40
+    assert sorted(map(tuple, found)) == [(i, int(np.argmax(s))) for i, s in enumerate(shared) if s.any()]
