@@ -28,20 +28,33 @@ from bizlytics.sources.tables import read_table
 
 ANCHOR = 7  # words of an anchor; shorter ones repeat by chance
 MAP_WORDS = 1 << 21  # 64-bit words of the bitmap
+BASE = int(NUMBERS[1])
 CUT = 8  # a passage ends at one of so many changes of the anchor
 BROADCAST_SPANS = 6_000_000  # numbers of 8 bytes that go to all tasks
 
 
+def joined(ids: np.ndarray, length: int) -> np.ndarray:
+    """Polynomial hash of every run of ``length`` words, put together from halves."""
+    if length == 1:
+        return ids
+    half = length // 2
+    part = joined(ids, half)
+    both = part[:-half] * np.uint64(pow(BASE, half, 1 << 64)) + part[half:]
+    return both[:-1] * np.uint64(BASE) + ids[length - 1:] if length % 2 else both
+
+
 def runs(ids: np.ndarray, length: int) -> np.ndarray:
     """Hash of every run of ``length`` words."""
-    n = len(ids) - length + 1
-    return mix(sum((ids[i:i + n] * NUMBERS[i + 1] for i in range(1, length)), ids[:n] * NUMBERS[1]))
+    return mix(joined(ids, length))
 
 
 def window_anchors(ids: np.ndarray, length: int) -> np.ndarray:
     """The smallest anchor hash in every window."""
-    grams = runs(ids, ANCHOR)
-    return np.lib.stride_tricks.sliding_window_view(grams, length - ANCHOR + 1).min(axis=1)
+    least, width, all_ = runs(ids, ANCHOR), 1, length - ANCHOR + 1
+    while width < all_:
+        step = min(width, all_ - width)
+        least, width = np.minimum(least[:-step], least[step:]), width + step
+    return least
 
 
 def word_ids(text: bytes, hashes: WordHashes) -> np.ndarray:
@@ -99,9 +112,26 @@ def seen_before(found: DataFrame) -> DataFrame:
     return found.join(first, "item").where("low < rank").select("text_key", "span")
 
 
+def merged(spans: pa.ListScalar) -> np.ndarray:
+    """The same places in as few spans as possible."""
+    spans = spans.values.to_numpy()
+    spans = spans[np.argsort(spans & 0xFFFFFFFF)]
+    starts = spans & 0xFFFFFFFF
+    ends = np.maximum.accumulate(starts + (spans >> 32))
+    gaps = np.flatnonzero(starts[1:] > ends[:-1])
+    starts, ends = starts[np.append(0, gaps + 1)], ends[np.append(gaps, len(ends) - 1)]
+    return (ends - starts << 32) + starts
+
+
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """``documents`` with the list of their spans, null if they have none."""
-    listed = stored(spans.groupBy("text_key").agg(F.collect_set("span").alias("spans")), "spans")
+    def run(batches):
+        for batch in batches:
+            lists = pa.array([*map(merged, batch.column("spans"))], pa.list_(pa.int64()))
+            yield pa.record_batch({"text_key": batch.column("text_key"), "spans": lists})
+
+    listed = stored(spans.groupBy("text_key").agg(F.collect_set("span").alias("spans"))
+                    .mapInArrow(run, "text_key long, spans array<long>"), "spans")
     numbers = listed.agg(F.sum(F.size("spans") + 4)).first()[0] or 0
     return documents.join(F.broadcast(listed) if numbers <= BROADCAST_SPANS else listed, "text_key", "left")
 
