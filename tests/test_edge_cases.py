@@ -145,3 +145,13 @@ def test_null_total_first_only_when_asked(spark):
 def test_country_code_cleaning(spark):
     df = spark.createDataFrame([(" a.b.c. x",)], "country string")
     assert df.select(clean_country_code("country")).first()[0] == "ABC"
+
+
+def test_rank_pivot_reads_only_its_quarters(spark):
+    meals = spark.createDataFrame([(1, "A"), (2, "B")], "meal_id long, eatery string")
+    orders = spark.sql("""SELECT * FROM VALUES
+        (DATE'2018-03-31', 1L, 2L), (DATE'2018-04-01', 1L, 1L), (DATE'2018-12-31', 1L, 2L),
+        (DATE'2018-12-31', 2L, 2L), (DATE'2018-10-01', 1L, 1L), (DATE'2019-01-01', 3L, 1L),
+        (DATE'2019-01-01', 4L, 1L) AS t(order_date, user_id, meal_id)""")
+    got = delivery.eatery_rank_pivot(meals, orders)
+    assert [tuple(r) for r in got.collect()] == [("B", None, None, 1), ("A", 1, None, 2)]
