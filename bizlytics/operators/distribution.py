@@ -4,8 +4,9 @@ Exact quantiles are the delicate part at scale. Spark's ``percentile``
 aggregate merges every distinct value into one buffer in one task, which does
 not survive billions of entities. ``exact_quantiles`` instead brackets each
 target rank with a mergeable approximate summary (``percentile_approx``, whose
-rank error is at most n/accuracy), then takes only the values inside the
-bracket, a slice of about 6n/accuracy rows, into the final merge. The count of
+rank error is at most n/accuracy), then takes only the distinct values inside
+the bracket with their counts, at most about 8n/accuracy, into the final merge:
+a value that most rows share costs one entry. The count of
 values below the bracket locates the target rank inside it, and a check that
 raises an error guards the rare case where the bracket would miss it, so the
 result is exact or the job fails; it is never silently wrong.
@@ -16,9 +17,12 @@ from __future__ import annotations
 import decimal
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from bizlytics.functions.columns import col, round_half_away
 
@@ -53,74 +57,72 @@ def exact_quantiles(df: DataFrame, value: str, fractions: Sequence[float],
     """One row with the exact quantiles of ``value`` (NULLs ignored).
 
     ``extra`` are further aggregate columns over ``df`` (such as a row count
-    or a mean); they are computed in the same pass and come first in the row.
+    or a mean); they come first in the row.
 
     ``method='linear'`` interpolates at zero-based position p*(n-1) of the
     sorted values (PERCENTILE_CONT); ``method='lower'`` returns the first
     value whose cumulative share reaches p (PERCENTILE_DISC). Values should
     be exact (integer or decimal) so that the interpolation is exact.
-    Runs one small job to place the brackets; the returned DataFrame is lazy.
+    Runs two small jobs, for the totals and the brackets, so pass a
+    materialised ``df``; the returned DataFrame is lazy.
     """
     if method not in ("linear", "lower"):
         raise ValueError("method must be 'linear' or 'lower'")
     rows = df.withColumn("v", F.col(value))
     values = rows.select("v").where(F.col("v").isNotNull())
-    extra_names = [rows.select(e).columns[0] for e in extra]
-    eps = 1.0 / accuracy
-    lows = [max(0.0, p - 3 * eps) for p in fractions]
-    highs = [min(1.0, p + 3 * eps) for p in fractions]
-    first = values.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.percentile_approx("v", lows + highs, accuracy).alias("b"),
-    ).first()
-    n = int(first["n"])
+    kind = values.schema["v"].dataType
+    totals = rows.agg(*extra, F.count("v").alias("n"))
+    known = totals.first()
+    given = [F.lit(known[i]).cast(f.dataType).alias(f.name)
+             for i, f in enumerate(totals.schema.fields[:-1])]
+    n = known["n"]
     if n == 0:
-        return rows.agg(*extra, *[F.lit(None).cast(values.schema["v"].dataType).alias(nm)
-                                  for nm in names])
-    bounds = first["b"]
-    k = len(fractions)
-    # The margins of 3 n/accuracy ranks cover the summary's rank error plus
-    # the two ranks an interpolation needs only when n >= accuracy. Below
-    # that, the whole column (fewer than ``accuracy`` values) is the slice.
-    whole = n < accuracy
-    aggs = []
-    for i in range(k):
-        if whole:
-            below = F.lit(0).cast("bigint")
-            inside = F.lit(True)
-        else:
-            lo, hi = F.lit(bounds[i]), F.lit(bounds[k + i])
-            below = F.count_if(F.col("v") < lo)
-            inside = F.col("v").between(lo, hi)
-        aggs.append(below.alias(f"below{i}"))
-        aggs.append(F.sort_array(F.collect_list(F.when(inside, F.col("v")))).alias(f"in{i}"))
-    sliced = rows.agg(*extra, *aggs)
+        return totals.select(*given, *[F.lit(None).cast(kind).alias(name) for name in names])
+
+    # Ranks to either side: the summary's error, and the two an interpolation needs.
+    margin = 3 / accuracy + 2 / n
+    ends = [max(0.0, p - margin) for p in fractions] + [min(1.0, p + margin) for p in fractions]
+    bounds = values.agg(F.percentile_approx("v", ends, accuracy)).first()[0]
+    brackets = list(zip(bounds[:len(fractions)], bounds[len(fractions):]))
+    inside = [F.col("v").between(F.lit(low), F.lit(high)) for low, high in brackets]
+    under = [(F.col("v") < F.lit(low)).alias(f"under{i}") for i, (low, _) in enumerate(brackets)]
+    # One row for each distinct value inside a bracket, however often it occurs.
+    tied = (values.select(F.when(reduce(or_, inside), F.col("v")).alias("v"), *under)
+            .groupBy("v", *[f"under{i}" for i in range(len(brackets))])
+            .agg(F.count(F.lit(1)).alias("rows")))
+    sliced = tied.agg(*[c for i, within in enumerate(inside) for c in (
+        F.coalesce(F.sum(F.when(F.col(f"under{i}"), F.col("rows"))), F.lit(0)).alias(f"below{i}"),
+        F.sum(F.when(within, F.col("rows"))).alias(f"held{i}"),
+        F.sort_array(F.collect_list(F.when(within, F.struct("v", "rows")))).alias(f"in{i}"))])
 
     outs = []
     for i, (p, name) in enumerate(zip(fractions, names)):
-        arr, below = F.col(f"in{i}"), F.col(f"below{i}")
         if method == "linear":
-            pos = _decimal(p) * (n - 1)
-            lower_rank = int(math.floor(pos))
-            frac = pos - lower_rank
-            idx = F.lit(lower_rank) - below  # zero-based inside the slice
-            need = idx + (2 if frac > 0 else 1)
-            lower = F.element_at(arr, (idx + 1).cast("int"))
-            if frac > 0:
-                upper = F.element_at(arr, (idx + 2).cast("int"))
-                val = lower + (upper - lower) * F.lit(frac)
-            else:
-                val = lower
+            position = _decimal(p) * (n - 1)
+            rank = math.floor(position)
         else:
-            rank1 = max(int(math.ceil(_decimal(p) * n)), 1)  # one-based
-            idx = F.lit(rank1 - 1) - below
-            need = idx + 1
-            val = F.element_at(arr, (idx + 1).cast("int"))
-        ok = (idx >= 0) & (need <= F.size(arr))
-        outs.append(F.when(ok, val).otherwise(
+            position = rank = max(math.ceil(_decimal(p) * n), 1) - 1
+        part = position - rank
+        place = F.lit(rank) - F.col(f"below{i}")  # zero-based inside the bracket
+        result = _value_at(F.col(f"in{i}"), place, kind)
+        if part > 0:
+            result += (_value_at(F.col(f"in{i}"), place + 1, kind) - result) * F.lit(part)
+        found = (place >= 0) & (place + (1 if part > 0 else 0) < F.col(f"held{i}"))
+        outs.append(F.when(found, result).otherwise(
             F.raise_error(F.lit(f"quantile bracket missed the target rank for {name}"))
         ).alias(name))
-    return sliced.select(*extra_names, *outs)
+    return sliced.select(*given, *outs)
+
+
+def _value_at(tied: Column, rank: Column, kind: DataType) -> Column:
+    """Value at a zero-based rank, given sorted pairs of a value and its rows."""
+    start = F.struct(F.lit(0).cast("bigint").alias("seen"), F.lit(None).cast(kind).alias("v"))
+
+    def step(so_far: Column, pair: Column) -> Column:
+        value = F.when(so_far["seen"] <= rank, pair["v"]).otherwise(so_far["v"])
+        return F.struct((so_far["seen"] + pair["rows"]).alias("seen"), value.alias("v"))
+
+    return F.aggregate(tied, start, step)["v"]
 
 
 def approx_quantiles(df: DataFrame, value: str, fractions: Sequence[float],

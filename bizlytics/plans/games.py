@@ -277,11 +277,10 @@ def gold_reconciliation(results: DataFrame, country_stats: DataFrame) -> DataFra
 def region_height_gdp(results: DataFrame, athletes: DataFrame, countries: DataFrame,
                       country_stats: DataFrame) -> DataFrame:
     """Mean of each country's tallest winter athlete per region, and the
-    region's share of the GDP of the joined countries. Each country's
-    tallest athlete is weighted by its number of statistics rows."""
+    region's share of the GDP, over all years, of the joined countries."""
     rows = with_athlete(season(results, "winter"), athletes)
     tallest = (rows.groupBy("country_id").agg(F.max("height").alias("tallest")))
-    stats = country_stats.select("country_id", "gdp")
+    stats = country_stats.groupBy("country_id").agg(F.sum("gdp").alias("gdp"))
     joined = with_country(tallest.join(stats, "country_id"), countries)
     per_region = joined.groupBy("region").agg(F.avg("tallest").alias("avg_tallest"),
                                               F.sum("gdp").alias("region_gdp"))

@@ -133,7 +133,7 @@ def mentions_any(column: str, words: Sequence[str]) -> Column:
 
 
 def _count_and_median(rows: DataFrame, count_name: str, median_name: str) -> DataFrame:
-    return exact_quantiles(rows, "revenue", [0.5], [median_name], method="lower",
+    return exact_quantiles(materialise(rows.select("revenue")), "revenue", [0.5], [median_name], method="lower",
                            extra=[F.count(F.lit(1)).alias(count_name)])
 
 
@@ -149,15 +149,8 @@ def keyword_median(info: DataFrame, finance: DataFrame,
 def other_median(info: DataFrame, finance: DataFrame,
                  words: Sequence[str] = FOOTWEAR_WORDS) -> DataFrame:
     """The same for every other product: the description holds none of the
-    words. A product without a description is left out, except when no
-    product matches at all (there is nothing to compare it against), where
-    every product is kept. Whether anything matches is one existence probe;
-    the joined products are materialised once for the probe and the median
-    passes."""
-    joined = materialise(info.select("product_id", "description").join(
-        finance.select("product_id", "revenue"), "product_id"))
-    hit = mentions_any("description", words)
-    anything_matches = len(joined.where(hit).select("product_id").take(1)) > 0
-    rows = joined.where(~hit) if anything_matches else joined
-    return _count_and_median(rows.select("revenue"), "num_clothing_products",
+    words. Products without a description are left out."""
+    rows = (info.where(~mentions_any("description", words)).select("product_id")
+                .join(finance.select("product_id", "revenue"), "product_id"))
+    return _count_and_median(rows, "num_clothing_products",
                              "median_clothing_revenue")

@@ -10,6 +10,7 @@ lost mid-write leaves no partial partition behind.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -65,20 +66,49 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def complete_merges(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
+    """Repeat the overwrite of a merge that was cut off after its merged rows
+    had been written, so that partitions removed but not yet replaced come back."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(f"{path}_changes")
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return
+    for status in files.listStatus(folder):
+        change = status.getPath()
+        applied = hadoop.Path(change, "_applied")
+        if files.exists(hadoop.Path(change, "_SUCCESS")) and not files.exists(applied):
+            replace_partitions(spark.read.parquet(change.toString()), path, partition_by)
+            files.create(applied).close()
+
+
+def apply_change(spark: SparkSession, merged: DataFrame, path: str,
+                 partition_by: Sequence[str]) -> None:
+    """Replace the partitions of ``merged``, whose rows are first written as a
+    whole beside the table, where ``complete_merges`` finds them after a crash."""
+    change = f"{path}_changes/{uuid.uuid4().hex}"
+    merged.write.parquet(change)
+    replace_partitions(spark.read.schema(merged.schema).parquet(change), path, partition_by)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    folder = hadoop.Path(change)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.create(hadoop.Path(folder, "_applied")).close()
+    files.delete(folder, True)
+
+
 def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str],
            partition_by: Sequence[str]) -> None:
     """Merge ``updates`` into the table at ``path`` by ``keys``: rows with an
     updated key are replaced, other rows stay.
 
-    Only the partitions the updates touch are read and rewritten. The merged
-    rows are checkpointed to the shared folder before the overwrite, which
-    cuts their lineage to the partitions being replaced (Spark refuses to
-    overwrite a path it is still reading). Running the same merge twice
-    leaves the same table.
+    Only the partitions the updates touch are read and rewritten. Running the
+    same merge twice leaves the same table. A merge that is cut off loses no
+    row: the next one first completes it. One merge may run at a time.
     """
-    shared_dir(spark)  # checkpoint() below needs the shared folder
+    complete_merges(spark, path, partition_by)
+    updates = materialise(updates)
     if not table_exists(spark, path):
-        replace_partitions(updates, path, partition_by)
+        apply_change(spark, updates, path, partition_by)
         return
     touched = [tuple(r) for r in updates.select(*partition_by).distinct().collect()]
     if not touched:
@@ -99,5 +129,4 @@ def upsert(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[st
                 cond = term if cond is None else (cond & term)
             in_touched = cond if in_touched is None else (in_touched | cond)
     kept = existing.where(in_touched).join(updates.select(*keys), list(keys), "left_anti")
-    merged = kept.unionByName(updates).checkpoint(eager=True)
-    replace_partitions(merged, path, partition_by)
+    apply_change(spark, kept.unionByName(updates), path, partition_by)

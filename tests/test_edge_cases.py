@@ -13,7 +13,7 @@ from bizlytics.functions.columns import clean_country_code, div_round, week_star
 from bizlytics.operators.distribution import exact_quantiles, histogram
 from bizlytics.operators.economics import profit
 from bizlytics.operators.ranking import top_per_group
-from bizlytics.plans import delivery, fulfil, loyalty, names
+from bizlytics.plans import delivery, fulfil, games, loyalty, names
 
 D = decimal.Decimal
 ORDERS = "order_date date, user_id bigint, order_id bigint, meal_id bigint, order_quantity int"
@@ -77,6 +77,42 @@ def test_quantiles_and_users_between(spark):
     assert df.where(F.col("v").between(1.75, 3.25)).count() == 2
 
 
+def test_quantiles_of_many_rows_with_few_values(spark):
+    # 0..29999 once each, then 120,000 times 30000, then 50,000 larger values
+    df = spark.range(200_000).select(
+        F.when(F.col("id").between(30_000, 149_999), 30_000).otherwise(F.col("id")).alias("v"))
+    q = exact_quantiles(df, "v", [0.1, 0.25, 0.5, 0.9], ["a", "b", "c", "d"],
+                        extra=[F.count("*").alias("n")]).first()
+    assert [float(x) for x in q] == [200_000, 19_999.9, 30_000, 30_000, 179_999.1]
+    low = exact_quantiles(df, "v", [0.1, 0.5, 1.0], ["a", "b", "c"], method="lower").first()
+    assert tuple(low) == (19_999, 30_000, 199_999)
+
+
+def test_cohorts_and_months_with_stock_only(spark):
+    orders = _activity(spark)
+    cohorts = {r.cohort_month.month: tuple(r)[1:] for r in delivery.cohort_retention(orders).collect()}
+    assert cohorts == {1: (3, 0.33, 0.0, 0.33), 2: (1, 0.0, 0.0, 0.0)}
+    stock = spark.createDataFrame([(dt.date(2018, 1, 9), 1, 2), (dt.date(2018, 3, 1), 1, 4),
+                                   (dt.date(2018, 4, 1), 1, None), (dt.date(2018, 5, 1), 9, 1)],
+                                  "stocking_date date, meal_id bigint, stocked_quantity int")
+    cost = {r.delivr_month.month: r.cost for r in delivery.monthly_cost(_meals(spark), stock).collect()}
+    assert cost == {1: D("1.00"), 3: D("2.00"), 4: None}
+    profits = delivery.monthly_profit(_meals(spark), orders, stock).collect()
+    assert {r.delivr_month.month: r.profit for r in profits} == {1: D("2.00"), 4: None}
+
+
+def test_region_height_is_a_plain_mean_of_countries(spark):
+    # made-up games: two countries of one region, with two and one years of GDP
+    results = spark.createDataFrame([("winter", 1, 10), ("winter", 2, 11), ("winter", 2, 12)],
+                                    "season string, country_id int, athlete_id int")
+    athletes = spark.createDataFrame([(10, 200), (11, 180), (12, 170)], "id int, height int")
+    countries = spark.createDataFrame([(1, "A", "North"), (2, "B", "North")],
+                                      "id int, country string, region string")
+    stats = spark.createDataFrame([(1, 5.0), (1, 6.0), (2, 9.0)], "country_id int, gdp double")
+    got = games.region_height_gdp(results, athletes, countries, stats).collect()
+    assert [tuple(r) for r in got] == [("North", 190.0, 1.0)]
+
+
 def test_exact_half_rounding(spark):
     df = spark.createDataFrame([(57, 200), (-57, 200), (201, 200)], "n int, d int")
     assert [r[0] for r in df.select(div_round("n", "d")).collect()] == [

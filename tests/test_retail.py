@@ -59,12 +59,12 @@ def test_keyword_and_other_medians_match_brute_force(spark):
     assert (o.num_clothing_products, o.median_clothing_revenue) == (len(rest), lower_median(rest))
 
 
-def test_other_median_keeps_missing_descriptions_when_nothing_matches(spark):
+def test_other_median_leaves_out_missing_descriptions_when_nothing_matches(spark):
     info = _info(spark, [("n0", "p0", None), ("n1", "p1", "hat"), ("n2", "p2", "cap")])
     finance = _finance(spark, [("p0", 1.0, 1.0, 0.0, D("1")), ("p1", 1.0, 1.0, 0.0, D("3")),
                                ("p2", 1.0, 1.0, 0.0, D("2"))])
     o = retail.other_median(info, finance, ("shoe",)).first()
-    assert (o.num_clothing_products, o.median_clothing_revenue) == (3, D("2"))
+    assert (o.num_clothing_products, o.median_clothing_revenue) == (2, D("2"))
     k = retail.keyword_median(info, finance, ("shoe",)).first()
     assert (k.num_footwear_products, k.median_footwear_revenue) == (0, None)
 
