@@ -10,15 +10,13 @@ larger ones.
 
 from __future__ import annotations
 
-from collections import Counter
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bizlytics.llm.near_dedup import NUMBERS, mix
-from bizlytics.llm.text import WordHashes, slices
+from bizlytics.llm.near_dedup import NUMBERS
+from bizlytics.llm.text import mix, slices, word_hashes
 
 SAMPLES = 64
 DRAWS = 1 << 16  # rows of the shared table of random draws
@@ -34,20 +32,16 @@ class WeightedSampler:
         self.log_scale, self.shift = np.log(scale), rng.random(DRAWS, np.float32)
         # The value of a word that occurs once, as most do: its level is 0.
         self.single = self.log_scale + self.rate * (self.shift - 1)
-        self.hashes = WordHashes()
 
     def level(self, draw: np.ndarray, weights: np.ndarray) -> np.ndarray:
         """The quantised logarithm of the weights under the given draws."""
         return np.floor(np.log(weights) / self.rate[draw] + self.shift[draw])
 
     def fingerprint(self, text: bytes) -> str:
-        words = Counter(text.split())
-        if not words:
+        items, times = np.unique(word_hashes(text), return_counts=True)
+        if not len(items):
             return "00" * SAMPLES
-        items = np.fromiter(map(self.hashes.__getitem__, words), np.uint64, len(words))
-        order = np.argsort(items)
-        items = items[order]
-        times = np.fromiter(words.values(), np.float32, len(words))[order]
+        times = times.astype(np.float32)
         best = np.full(SAMPLES, np.inf, np.float32)
         chosen, sample = np.zeros(SAMPLES, np.uint64), np.arange(SAMPLES)
         for start in range(0, len(items), 4096):

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.llm.components import connected_components
-from bizlytics.llm.text import WordHashes, slices, stored, with_row_key
+from bizlytics.llm.text import mix, slices, stored, with_row_key, word_hashes
 from bizlytics.sources.sinks import materialise
 from bizlytics.sources.tables import read_table
 
@@ -40,16 +40,10 @@ BROADCAST_ROWS = 500_000  # text keys (16 bytes each) sent to all tasks
 NUMBERS = np.random.default_rng(11).integers(0, 2**63, 256 + BITS, np.uint64) * 2 + 1
 
 
-def mix(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> 31)) * NUMBERS[0]
-    return x ^ (x >> 29)
-
-
-def shingles(text: bytes, words: int, hashes: WordHashes) -> np.ndarray:
+def shingles(text: bytes, words: int) -> np.ndarray:
     """Sorted 64-bit hashes of the distinct shingles of ``words`` words, A-Z in
     lower case. A shorter text is one shingle; one without words has none."""
-    tokens = text.lower().split()
-    ids = np.fromiter(map(hashes.__getitem__, tokens), np.uint64, len(tokens))
+    ids = word_hashes(text.lower())
     width = min(words, len(ids))
     if not width:
         return ids
@@ -74,9 +68,8 @@ def index_keys(places: np.ndarray) -> np.ndarray:
 def sketch(documents: DataFrame, words: int) -> DataFrame:
     """Number of shingles, digest of the set, keys and packed signature."""
     def run(batches):
-        hashes = WordHashes()
         for batch, texts in slices(batches, "text"):
-            sets = [shingles(t, words, hashes) for t in texts]
+            sets = [shingles(t, words) for t in texts]
             places = np.zeros((len(sets), PLACES), np.uint64)
             for row, items in zip(places, sets):
                 if len(items):
@@ -139,9 +132,8 @@ def long_signatures(texts: DataFrame, words: int) -> DataFrame:
     columns = [f"bits{i}" for i in range(BITS // 64)]
 
     def run(batches):
-        hashes = WordHashes()
         for batch, own in slices(batches, "text"):
-            minima = [signature(shingles(t, words, hashes), NUMBERS[256:]) for t in own]
+            minima = [signature(shingles(t, words), NUMBERS[256:]) for t in own]
             bits = np.packbits((np.array(minima) >> 20).astype(np.uint8) & 1, axis=1).view(np.int64)
             yield pa.record_batch([batch.column("node"), *map(pa.array, bits.T.copy())], ["node", *columns])
 
@@ -155,9 +147,8 @@ def confirm(pairs: DataFrame, classes: DataFrame, documents: DataFrame, words: i
     pairs = materialise(pairs)
 
     def run(batches):
-        hashes = WordHashes()
         for batch, texts in slices(batches, "text"):
-            sets = [shingles(t, words, hashes).view(np.int64) for t in texts]
+            sets = [shingles(t, words).view(np.int64) for t in texts]
             yield pa.record_batch({"node": batch.column("node"), "items": pa.array(sets, pa.list_(pa.int64()))})
 
     # Each side is reduced on its own, before any shuffle of a row for each pair.

@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlytics.llm.near_dedup import NUMBERS, mix
-from bizlytics.llm.text import WordHashes, slices, stored
+from bizlytics.llm.near_dedup import NUMBERS
+from bizlytics.llm.text import mix, slices, stored, word_hashes
 from bizlytics.sources.tables import read_table
 
 ANCHOR = 7  # words of an anchor; shorter ones repeat by chance
@@ -57,11 +57,6 @@ def window_anchors(ids: np.ndarray, length: int) -> np.ndarray:
     return least
 
 
-def word_ids(text: bytes, hashes: WordHashes) -> np.ndarray:
-    words = text.split()
-    return np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))
-
-
 def passages(ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Hash and span of the passages of a text. A span is the number of windows
     in the upper, the first one in the lower half of a 64-bit number."""
@@ -87,12 +82,11 @@ def find_items(documents: DataFrame, length: int, pick) -> DataFrame:
     """``item``, ``span``, ``rank`` and ``text_key`` of what ``pick`` finds in the
     word ids of a text and the spans settled before."""
     def run(batches):
-        hashes = WordHashes()
         for batch, texts in slices(batches, "text"):
             items, spans = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
             counts = np.zeros(len(texts), np.int64)
             for i, (text, settled) in enumerate(zip(texts, batch.column("spans"))):
-                if len(ids := word_ids(text, hashes)) >= length:
+                if len(ids := word_hashes(text)) >= length:
                     found = pick(ids, settled)
                     items.append(found[0])
                     spans.append(found[1])

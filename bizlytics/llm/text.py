@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -21,6 +22,18 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SLICE_BYTES = 4 << 20
 
+BLOCK = 1 << 16  # bytes hashed at a time
+FACTOR, BASE, *_values = (2 * int(x) + 1 for x in np.random.default_rng(7).integers(0, 2**63, 258, np.uint64))
+BYTE_VALUES = np.array(_values, np.uint64)
+IN_WORD = np.array([not bytes([i]).isspace() for i in range(256)])
+
+
+def powers(base: int) -> np.ndarray:
+    return np.cumprod(np.array([1] + [base] * BLOCK, np.uint64))
+
+
+POWERS, INVERSES = powers(BASE), powers(pow(BASE, -1, 2**64))
+
 
 def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     """Number the rows of a table as read, so that rows with equal or null ids
@@ -67,15 +80,36 @@ def _part(batch, texts, start, end):
     return batch.slice(start, end - start), [v or b"" for v in values.to_pylist()]
 
 
-class WordHashes(dict):
-    """64-bit hashes of words, each computed once while it stays in memory."""
-
-    def __init__(self, most: int = 200_000):
-        super().__init__()
-        self.most = most
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= self.most:
-            self.clear()
-        self[word] = value = xxhash.xxh3_64_intdigest(word)
-        return value
+def mix(x: np.ndarray) -> np.ndarray:
+    """Spread what sets 64-bit numbers apart over all their bits."""
+    x = (x ^ (x >> 31)) * FACTOR
+    return x ^ (x >> 29)
+
+
+def word_hashes(text: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a text, in order.
+
+    A word's hash is a polynomial of its bytes, the difference of two running sums
+    over the text. The text is taken in blocks, which end before a word that may go
+    on; a word longer than a block is hashed on its own.
+    """
+    found, at = [np.empty(0, np.uint64)], 0
+    while at < len(text):
+        part = np.frombuffer(text, np.uint8, min(BLOCK + 1, len(text) - at), at)
+        inside = np.zeros(len(part) + 2, bool)
+        inside[1:-1] = IN_WORD[part]
+        edges = np.flatnonzero(inside[1:] != inside[:-1])
+        starts, ends, size = edges[::2], edges[1::2], len(part)
+        if size > BLOCK and inside[-2]:
+            size = int(starts[-1])
+            if not size:
+                word = text[at:].split(None, 1)[0]
+                found.append(np.array([xxhash.xxh3_64_intdigest(word)], np.uint64))
+                at += len(word)
+                continue
+            starts, ends = starts[:-1], ends[:-1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(BYTE_VALUES[part] * POWERS[:len(part)], out=sums[1:])
+        found.append(mix((sums[ends] - sums[starts]) * INVERSES[starts]))
+        at += size
+    return np.concatenate(found)
