@@ -29,7 +29,6 @@ STATES = 8
 OWN_WORDS = 50_000  # most words with their own emission probabilities
 ENDINGS = 512  # classes of all other words
 SAMPLE_TEXTS, SAMPLE_ROUNDS, FULL_ROUNDS = 1500, 12, 2
-SEGMENT = 128  # training cuts texts into pieces of so many tokens
 PRIOR = 0.1  # added to the count of every word, seen or not
 
 
@@ -68,32 +67,33 @@ class Model:
         out[order] = total
         return out
 
-    def expected_counts(self, tokens: np.ndarray) -> np.ndarray:
-        """Expected emissions, then moves, then starts, for a run of texts."""
-        pieces = -(-len(tokens) // SEGMENT)
-        seen = np.zeros(pieces * SEGMENT, np.int32)
-        seen[:len(tokens)] = tokens
-        seen = seen.reshape(pieces, SEGMENT).T
-        ahead = np.empty((SEGMENT, pieces, STATES))
-        now = np.tile(self.start, (pieces, 1))
-        for t in range(SEGMENT):
-            now = (now @ self.move if t else now) * self.emit[seen[t]]
-            now /= now.sum(axis=1, keepdims=True)
-            ahead[t] = now
-        moves, back = np.zeros((STATES, STATES)), np.ones((pieces, STATES))
-        for t in range(SEGMENT - 1, 0, -1):
-            later = back * self.emit[seen[t]]
-            back = later @ self.move.T
-            scale = (ahead[t - 1] * back).sum(axis=1, keepdims=True)
-            moves += (ahead[t - 1] / scale).T @ later
-            ahead[t] *= later / self.emit[seen[t]]
-            ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
-            back /= back.max(axis=1, keepdims=True)
-        ahead[0] *= back
-        ahead[0] /= ahead[0].sum(axis=1, keepdims=True)
-        flat, weights = seen.T.ravel()[:len(tokens)], ahead.transpose(1, 0, 2).reshape(-1, STATES)[:len(tokens)]
-        emitted = np.stack([np.bincount(flat, weights[:, s], len(self.emit)) for s in range(STATES)], axis=1)
-        return np.vstack([emitted, moves * self.move, ahead[0].sum(axis=0)])
+    def expected_counts(self, texts: list[np.ndarray]) -> tuple[np.ndarray, float]:
+        """Expected emissions, then moves, then starts, summed over whole texts, and
+        the log likelihood of the texts. All texts advance at once, the longest first."""
+        sizes = np.array([*map(len, texts)])
+        order = np.argsort(-sizes, kind="stable")
+        sizes = sizes[order]
+        step = np.concatenate([*map(np.arange, sizes)])
+        seen = np.concatenate([texts[i] for i in order])[np.argsort(step, kind="stable")]
+        ends = np.cumsum(np.searchsorted(-sizes, -np.arange(1, sizes[0] + 1), "right")).tolist()
+        spans = [*zip([0, *ends], ends)]
+        emit, scale = self.emit[seen], np.empty((len(seen), 1))
+        ahead, moves = np.empty_like(emit), np.zeros((STATES, STATES))
+        now = np.tile(self.start, (len(texts), 1))
+        for t, (a, b) in enumerate(spans):
+            now = (now[:b - a] @ self.move if t else now) * emit[a:b]
+            now /= now.sum(axis=1, keepdims=True, out=scale[a:b])
+            ahead[a:b] = now
+        emit /= scale
+        back = np.ones((len(texts), STATES))  # of a text's last token until the text is reached
+        for (c, _), (a, b) in zip(spans[-2::-1], spans[:0:-1]):
+            later = emit[a:b] * back[:b - a]
+            moves += ahead[c:c + b - a].T @ later
+            ahead[a:b] *= back[:b - a]
+            back[:b - a] = later @ self.move.T
+        ahead[:len(texts)] *= back
+        emitted = np.stack([np.bincount(seen, ahead[:, s], len(self.emit)) for s in range(STATES)], axis=1)
+        return np.vstack([emitted, moves * self.move, ahead[:len(texts)].sum(axis=0)]), float(np.log(scale).sum())
 
     def updated(self, counts: np.ndarray, shares: np.ndarray) -> Model:
         """The model with parameters from expected counts, slightly smoothed."""
@@ -103,12 +103,6 @@ class Model:
         return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0), self.own)
 
 
-def runs_of_tokens(model: Model, texts: list[bytes]):
-    classes = [model.classes(t.lower().split()) for t in texts]
-    flat = np.concatenate(classes) if classes else np.zeros(0, np.int32)
-    return [flat[i:i + SEGMENT * 4000] for i in range(0, len(flat), SEGMENT * 4000)]
-
-
 def train(documents: DataFrame, own: dict[bytes, int], shares: np.ndarray, seed: int = 3) -> Model:
     """Baum-Welch on the texts of ``documents``; ``shares`` are the classes'
     shares of all tokens."""
@@ -119,7 +113,7 @@ def train(documents: DataFrame, own: dict[bytes, int], shares: np.ndarray, seed:
     sample = [r.text.encode()[:20_000] for r in documents.where("text is not null")
               .select("text").limit(SAMPLE_TEXTS).toLocalIterator()]
     for _ in range(SAMPLE_ROUNDS if sample else 0):
-        model = model.updated(sum(map(model.expected_counts, runs_of_tokens(model, sample))), shares)
+        model = model.updated(model.expected_counts([model.classes(t.lower().split()) for t in sample])[0], shares)
 
     columns = [f"s{i}" for i in range(STATES)]
     for _ in range(FULL_ROUNDS):
@@ -128,8 +122,8 @@ def train(documents: DataFrame, own: dict[bytes, int], shares: np.ndarray, seed:
         def count(batches):
             counts = 0
             for _, texts in slices(batches, "text"):
-                for tokens in runs_of_tokens(shared.value, texts):
-                    counts = counts + shared.value.expected_counts(tokens)
+                counts = counts + shared.value.expected_counts(
+                    [shared.value.classes(t.lower().split()) for t in texts])[0]
             rows = np.flatnonzero(counts.any(axis=1)) if isinstance(counts, np.ndarray) else []
             if len(rows):
                 yield pa.record_batch([pa.array(rows.astype(np.int32)), *map(pa.array, counts[rows].T.copy())],

@@ -31,11 +31,18 @@ def test_likelihood_and_counts_equal_sums_over_all_paths():
         for a, b in zip(path, path[1:]):
             counts[5 + a, b] += p
     assert model.log10_likelihood([text[:1], text, text[:2]])[1] == pytest.approx(log10(total))
-    old, hm.SEGMENT = hm.SEGMENT, 4
-    try:
-        assert np.allclose(model.expected_counts(text), counts / total)
-    finally:
-        hm.SEGMENT = old
+    found, likelihood = model.expected_counts([text])
+    assert np.allclose(found, counts / total) and likelihood == pytest.approx(np.log(total))
+
+
+def test_counts_of_texts_add_up_whatever_their_lengths():
+    """Each text starts once, however long it is, and none moves on into the next."""
+    model, rng = small_model(), np.random.default_rng(2)
+    texts = [rng.integers(0, 5, n).astype(np.int32) for n in (1, 700, 3, 129)]
+    together, likelihood = model.expected_counts(texts)
+    apart = [model.expected_counts([t]) for t in texts]
+    assert np.allclose(together, sum(c for c, _ in apart)) and likelihood == pytest.approx(sum(x for _, x in apart))
+    assert together[-1].sum() == pytest.approx(4) and together[5:-1].sum() == pytest.approx(699 + 2 + 128)
 
 
 def test_scores_of_unseen_texts(documents):
