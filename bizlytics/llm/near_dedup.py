@@ -234,11 +234,15 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80,
 
 
 def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``documents`` with one document of each group, that with the smallest id."""
-    found = find_near_copies(documents, id_col=id_col, **options)
-    dropped = materialise(found.where("not kept").select(id_col).distinct())
+    """``documents`` with one row of each group: that with the smallest id, and of
+    equal ids the first. A null id comes last."""
+    # Written once with their numbers, so that these hold for whatever made the rows.
+    numbered = stored(with_row_key(documents, "copy_row"), "numbered-documents")
+    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("copy_row").alias("row"))
+    found = find_near_copies(numbered.withColumn("copy_place", place), id_col="copy_place", **options)
+    dropped = materialise(found.where("not kept").select(F.col("copy_place.row").alias("copy_row")))
     few = dropped.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return documents.join(F.broadcast(dropped) if few else dropped, id_col, "left_anti").select(*documents.columns)
+    return numbered.join(F.broadcast(dropped) if few else dropped, "copy_row", "left_anti").select(*documents.columns)
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -60,6 +60,16 @@ def test_odd_rows_and_chains(spark, odd_documents, no_documents):
     assert 100 in left and 101 not in left and 241 in left and 20 in left and 21 not in left
 
 
+def test_drops_rows_not_ids(spark):
+    """Made-up texts: near copies whose ids are null or belong to other texts too."""
+    text = [f"w{i}" for i in range(100)]
+    copy = lambda i: " ".join([*text[:i], "other", *text[i + 1:]])
+    rows = [(1, " ".join(text)), (2, copy(0)), (2, "a clean text of its own"), (None, copy(99)),
+            (None, "one more clean text"), (1, copy(50))]
+    left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)
+
+
 def test_keys_are_shared_up_to_one_error_per_chunk():
     rng = np.random.default_rng(1)
     one = rng.integers(0, 2**63, (1, 60), np.uint64)
