@@ -16,7 +16,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.llm.text import slices
@@ -97,6 +97,11 @@ def learn_profiles(documents: DataFrame, text_col: str = "text",
     return dict(sorted(profiles.items()))
 
 
+def has_letter(text: Column) -> Column:
+    """Whether a text has a letter of any script; false for null."""
+    return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+
+
 def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray],
                      keep: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:
     """The columns ``keep``, ``lang_pred`` and ``score`` of every document.
@@ -132,7 +137,7 @@ def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray],
 
     text = F.col(text_col)
     rows = documents.select(F.struct(*keep).alias("row"), text.alias("text"),
-                            F.coalesce(text.rlike(r"\p{L}"), F.lit(False)).alias("lettered"))
+                            has_letter(text).alias("lettered"))
     kind = rows.schema["row"].dataType.simpleString()
     return (rows.mapInArrow(predict, f"row {kind}, lang_pred string, score double")
             .select("row.*", "lang_pred", "score"))

@@ -1,5 +1,7 @@
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 
 
@@ -16,3 +18,11 @@ def test_stages(spark, odd_documents, tmp_path):
     assert sizes[:3] == [6, 5, 5] and docs.columns == ["doc_id", "ids", "text"]
     texts = Counter(r.text for r in odd_documents.collect())
     assert all(r.text in texts for r in docs.collect())
+
+
+def test_texts_stay_without_any_label(spark, odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    left = corpus_pipeline.keep_known_languages(spark, unlabelled, "")
+    assert left.columns == odd_documents.columns
+    assert sorted(r.text for r in left.collect()) == sorted(
+        r.text for r in odd_documents.collect() if any(c.isalpha() for c in r.text or ""))
