@@ -4,9 +4,9 @@ Frequent words have an emission probability of their own in every hidden state.
 All others fall into classes by their last two bytes; a state emits the class, and
 the class its words by their smoothed frequency. Every text ends with an end token.
 
-Baum-Welch starts from a few rounds on a bounded sample, which only breaks the
-symmetry between states. The parameters then come from full rounds over all
-training texts, whose expected counts are summed across tasks. Scoring runs the
+Baum-Welch starts from random emissions, which break the symmetry between states.
+Each round runs over all training texts, whole, and sums their expected counts
+across tasks; the rounds end when the likelihood stops improving. Scoring runs the
 scaled forward recursion over each whole text, so the likelihood is exact.
 """
 
@@ -28,7 +28,7 @@ from bizlytics.sources.tables import read_table
 STATES = 8
 OWN_WORDS = 50_000  # most words with their own emission probabilities
 ENDINGS = 512  # classes of all other words
-SAMPLE_TEXTS, SAMPLE_ROUNDS, FULL_ROUNDS = 1500, 12, 2
+LEAST_GAIN = 1e-4  # share of the log likelihood that a round must gain for another one
 PRIOR = 0.1  # added to the count of every word, seen or not
 
 
@@ -110,31 +110,30 @@ def train(documents: DataFrame, own: dict[bytes, int], shares: np.ndarray, seed:
     emit = shares[:, None] * rng.gamma(2.0, size=(len(shares), STATES))
     move = np.full((STATES, STATES), 0.2 / STATES) + 0.8 * np.eye(STATES)
     model = Model(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=0), own)
-    sample = [r.text.encode()[:20_000] for r in documents.where("text is not null")
-              .select("text").limit(SAMPLE_TEXTS).toLocalIterator()]
-    for _ in range(SAMPLE_ROUNDS if sample else 0):
-        model = model.updated(model.expected_counts([model.classes(t.lower().split()) for t in sample])[0], shares)
-
     columns = [f"s{i}" for i in range(STATES)]
-    for _ in range(FULL_ROUNDS):
+    size, before = len(shares) + STATES + 1, -np.inf
+    while True:
         shared = documents.sparkSession.sparkContext.broadcast(model)
 
         def count(batches):
-            counts = 0
+            counts = np.zeros((size + 1, STATES))
             for _, texts in slices(batches, "text"):
-                counts = counts + shared.value.expected_counts(
-                    [shared.value.classes(t.lower().split()) for t in texts])[0]
-            rows = np.flatnonzero(counts.any(axis=1)) if isinstance(counts, np.ndarray) else []
-            if len(rows):
-                yield pa.record_batch([pa.array(rows.astype(np.int32)), *map(pa.array, counts[rows].T.copy())],
-                                      ["row", *columns])
+                found, likelihood = shared.value.expected_counts(
+                    [shared.value.classes(t.lower().split()) for t in texts])
+                counts[:size] += found
+                counts[size, 0] += likelihood
+            rows = np.flatnonzero(counts.any(axis=1))
+            yield pa.record_batch([pa.array(rows.astype(np.int32)), *map(pa.array, counts[rows].T.copy())],
+                                  ["row", *columns])
 
         summed = (documents.select("text").mapInArrow(count, "row int, " + ", ".join(f"{c} double" for c in columns))
                   .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
-        counts = np.zeros((len(shares) + STATES + 1, STATES))
+        counts = np.zeros((size + 1, STATES))
         counts[summed["row"].to_numpy()] = np.stack([summed[c].to_numpy() for c in columns], axis=1)
-        model = model.updated(counts, shares)
-    return model
+        model, likelihood = model.updated(counts[:size], shares), counts[size, 0]
+        if likelihood - before <= LEAST_GAIN * abs(likelihood):
+            return model
+        before = likelihood
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id",

@@ -45,6 +45,15 @@ def test_counts_of_texts_add_up_whatever_their_lengths():
     assert together[-1].sum() == pytest.approx(4) and together[5:-1].sum() == pytest.approx(699 + 2 + 128)
 
 
+def test_late_texts_shape_the_states(spark):
+    """Made-up words: two that never meet, in texts after thousands of others."""
+    texts = ["a b"] * 2000 + ["c c c c c c", "d d d d d d"] * 1000
+    table = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1)
+    tried = spark.createDataFrame([(0, "c c c c c c"), (1, "c d c d c d")], "doc_id long, text string")
+    scores = {r.doc_id: r.score for r in hm.score_texts(tried, table).collect()}
+    assert scores[0] > scores[1] + 6
+
+
 def test_scores_of_unseen_texts(documents):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 10 == 0
     training = documents.where(~held_out)
