@@ -1,5 +1,8 @@
 """Rankings under three tie policies: one row, all ties, and cut-then-rank.
 
+``with_rank_by_counts`` ranks large groups without sorting them: rows are counted
+per value, and only the values are put in order.
+
 ``top_k`` keeps ``orderBy`` next to ``limit`` so that Spark plans a
 ``TakeOrderedAndProject``: each task keeps its own k best rows and only
 k x tasks rows reach the final merge. ``top_per_group`` filters on a window
@@ -36,6 +39,24 @@ def rank_column(measure: str, by: Sequence[str] = (), descending: bool = True,
     return F.rank().over(w).alias(name)
 
 
+def with_rank_by_counts(df: DataFrame, measure: str, by: Sequence[str] = (), descending: bool = True,
+                        name: str = "rank") -> DataFrame:
+    """Add RANK() over ``by`` as a long, with ties and gaps as ``rank_column`` has them.
+
+    A value's rank is one more than the rows with better values, which are summed from
+    one count per distinct value. So the window holds as many rows as a group has
+    values, not as it has rows, and the ranks come back by a join on group and value.
+    A NULL measure ranks last; NULL group keys form a group of their own.
+    """
+    keys = [*by, measure]
+    counts = df.groupBy(*[F.col(c).alias(f"_k{i}") for i, c in enumerate(keys)]).agg(F.count(F.lit(1)).alias("_n"))
+    better = (Window.partitionBy(*[f"_k{i}" for i in range(len(by))]).orderBy(_order(f"_k{len(by)}", descending))
+              .rowsBetween(Window.unboundedPreceding, -1))
+    ranks = counts.withColumn(name, F.coalesce(F.sum("_n").over(better), F.lit(0)) + 1).drop("_n")
+    same = [df[c].eqNullSafe(ranks[f"_k{i}"]) for i, c in enumerate(keys)]
+    return df.join(ranks, same).select(*[df[c] for c in df.columns], name)
+
+
 def top_k_ranked(df: DataFrame, measure: str, k: int, tiebreak: Sequence[str],
                  rank_name: str) -> DataFrame:
     """Cut to k rows first (ties broken by ``tiebreak``), then rank the kept

@@ -5,7 +5,7 @@ import itertools
 
 import pytest
 
-from bizlytics.operators.ranking import top_per_group
+from bizlytics.operators.ranking import rank_column, top_per_group, with_rank_by_counts
 
 ROWS = ([("hot", i % 5, f"t{i % 3}", i) for i in range(200)]
         + [(None, 3, "a", 1), (None, 3, "b", 2), (None, None, "c", 3),
@@ -40,3 +40,13 @@ def test_top_per_group_matches_brute_force(spark, descending, nulls_first, ties)
     assert got.columns == ["g", "m", "t", "v"]
     assert sorted((tuple(r) for r in got.collect()), key=repr) == _brute(
         ROWS, descending, nulls_first, ties)
+
+
+def test_rank_by_counts_equals_rank(spark):
+    rows = spark.createDataFrame(
+        [(k, v) for k in ("a", "b", None) for v in (5, 5, 3, None, 9, None, 3, 3)] + [("c", 1)], "k string, v int")
+    for descending in (True, False):
+        for by in ([], ["k"]):
+            expected = rows.withColumn("r", rank_column("v", by, descending, "r").cast("long"))
+            found = with_rank_by_counts(rows, "v", by, descending, "r")
+            assert sorted(map(repr, found.collect())) == sorted(map(repr, expected.collect()))
