@@ -23,9 +23,18 @@ from bizlytics.functions.columns import clean_country_code, safe_divide
 from bizlytics.operators.compare import group_total, share_of_total
 from bizlytics.operators.ranking import top_k, top_per_group
 from bizlytics.operators.trends import moving_average, previous
+from bizlytics.session import job_home
+from bizlytics.sources.sinks import replace_table
 from bizlytics.sources.tables import TableFolder
 
 
+SEASONS = ("summer", "winter")
+
+
+def both_seasons(results: DataFrame) -> DataFrame:
+    return results.where(F.col("season").isin(*SEASONS))
+
+
 def season(results: DataFrame, name: str) -> DataFrame:
     return results.where(F.col("season") == F.lit(name))
 
@@ -38,11 +47,30 @@ def with_athlete(rows: DataFrame, athletes: DataFrame) -> DataFrame:
     return rows.join(athletes.withColumnRenamed("id", "athlete_id"), "athlete_id")
 
 
+def fixed_event() -> F.Column:
+    """Event name without outer blanks and dashes."""
+    return F.replace(F.trim(F.col("event")), F.lit("-"), F.lit(""))
+
+
 def total_medals() -> F.Column:
     return (F.coalesce(F.col("bronze"), F.lit(0)) + F.coalesce(F.col("silver"), F.lit(0))
             + F.coalesce(F.col("gold"), F.lit(0)))
 
 
+# Shared results table ------------------------------------------------------------
+
+def clean_results(results: DataFrame, countries: DataFrame, athletes: DataFrame) -> DataFrame:
+    """One row per result with the event name repaired, medals as numbers, and the details
+    of country and athlete, which are NULL where these are unknown. Reports that take
+    ``clean`` read this table, be it as published or worked out on the spot."""
+    country = countries.select(F.col("id").alias("country_id"), clean_country_code("country").alias("country_code"), "region")
+    athlete = athletes.select(F.col("id").alias("athlete_id"), F.col("name").alias("athlete_name"), "gender", "age")
+    medals = [F.coalesce(F.col(m), F.lit(0)).alias(m) for m in ("bronze", "silver", "gold")]
+    return (results.join(country, "country_id", "left").join(athlete, "athlete_id", "left")
+            .select("season", "sport", fixed_event().alias("event"), "year", "athlete_id", "athlete_name", "gender",
+                    "age", "country_id", "country_code", "region", *medals))
+
+
 # Sports and events -------------------------------------------------------------
 
 def top_sports(results: DataFrame, k: int = 3) -> DataFrame:
@@ -59,32 +87,19 @@ def sport_size(results: DataFrame) -> DataFrame:
 
 def events_by_sport(results: DataFrame) -> DataFrame:
     """Distinct events per sport for each season, identical rows collapsed."""
-    def per_sport(name):
-        return (season(results, name).groupBy("sport")
-                .agg(F.count_distinct("event").alias("events")))
-    return per_sport("summer").unionByName(per_sport("winter")).distinct()
+    return (both_seasons(results).groupBy("season", "sport").agg(F.count_distinct("event").alias("events"))
+            .select("sport", "events").distinct())
 
 
 def season_events(results: DataFrame, countries: DataFrame) -> DataFrame:
-    """Distinct events per season and country: aggregated per season, then stacked."""
-    def per_country(name):
-        rows = with_country(season(results, name), countries)
-        return (rows.groupBy("country").agg(F.count_distinct("event").alias("events"))
-                    .select(F.lit(name).alias("season"), "country", "events"))
-    return per_country("summer").unionByName(per_country("winter"))
-
-
-def season_events_stacked(results: DataFrame, countries: DataFrame) -> DataFrame:
-    """The same rows, stacked first and aggregated once."""
-    rows = with_country(results.where(F.col("season").isin("summer", "winter")), countries)
-    return (rows.groupBy("season", "country")
+    """Distinct events per season and country."""
+    return (with_country(both_seasons(results), countries).groupBy("season", "country")
             .agg(F.count_distinct("event").alias("events")))
 
 
 def clean_event_names(results: DataFrame) -> DataFrame:
     """Trim event names, then drop every dash; distinct athletes per name."""
-    fixed = F.replace(F.trim(F.col("event")), F.lit("-"), F.lit(""))
-    return (season(results, "summer").select(fixed.alias("event_fixed"), "athlete_id")
+    return (season(results, "summer").select(fixed_event().alias("event_fixed"), "athlete_id")
             .groupBy("event_fixed").agg(F.count_distinct("athlete_id").alias("athletes")))
 
 
@@ -159,10 +174,10 @@ def medals_by_country(results: DataFrame, countries: DataFrame) -> DataFrame:
     return rows.groupBy("country").agg(F.sum(total_medals()).cast("bigint").alias("medals"))
 
 
-def medal_country_code(results: DataFrame, countries: DataFrame) -> DataFrame:
-    rows = with_country(season(results, "summer"), countries)
-    return (rows.groupBy(clean_country_code("country").alias("country_code"))
-            .agg(F.sum(total_medals()).cast("bigint").alias("medals")))
+def medal_country_code(clean: DataFrame) -> DataFrame:
+    """Summer medals per country code of the clean results table."""
+    rows = season(clean, "summer").where(F.col("country_code").isNotNull())
+    return rows.groupBy("country_code").agg(F.sum(total_medals()).cast("bigint").alias("medals"))
 
 
 def region_avg_golds(results: DataFrame, countries: DataFrame) -> DataFrame:
@@ -182,14 +197,14 @@ def region_top_athlete(results: DataFrame, athletes: DataFrame, countries: DataF
 
 
 def cross_season_athletes(results: DataFrame) -> DataFrame:
-    """Distinct athletes per season for countries present in both seasons.
-    Each season is aggregated to one row per country before the join, which
-    avoids the many-to-many fan-out of joining raw rows."""
-    def per_country(name, alias):
-        return (season(results, name).groupBy("country_id")
-                .agg(F.count_distinct("athlete_id").alias(alias)))
-    return per_country("summer", "summer_athletes").join(
-        per_country("winter", "winter_athletes"), "country_id")
+    """Distinct athletes per season for countries present in both seasons, counted in one
+    pass over the results."""
+    entered = both_seasons(results).select("country_id", "season", "athlete_id").distinct()
+    in_season = lambda name: F.col("season") == F.lit(name)
+    return (entered.where(F.col("country_id").isNotNull()).groupBy("country_id")
+            .agg(*[F.count(F.when(in_season(name), F.col("athlete_id"))).alias(f"{name}_athletes") for name in SEASONS],
+                 *[F.count_if(in_season(name)).alias(f"_{name}") for name in SEASONS])
+            .where((F.col("_summer") > 0) & (F.col("_winter") > 0)).drop("_summer", "_winter"))
 
 
 # Economic comparisons (country statistics and page views) -------------------------
@@ -410,8 +425,14 @@ def cross_season_athletes_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def medal_country_code_job(spark: SparkSession, folder: str) -> DataFrame:
+    return medal_country_code(results_clean_job(spark, folder))
+
+
+def results_clean_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the clean results table and return it as written."""
     t = TableFolder(spark, folder)
-    return medal_country_code(t.game_results, t.game_countries)
+    path = out or f"{job_home(spark, 'games_results_clean', folder)}/results"
+    return replace_table(clean_results(t.game_results, t.game_countries, t.athletes), path)
 
 
 # Reference SQL (DuckDB) -----------------------------------------------------

@@ -17,8 +17,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlytics.operators.cleaning import deduplicate, fill_from_peers, split_address
-from bizlytics.session import shared_dir
-from bizlytics.sources.sinks import replace_table
+from bizlytics.sources.sinks import current_table, replace_table
 
 # Columns the cleaned table drops: the one-line address once split.
 UNUSED_COLUMNS = ("owner_address",)
@@ -57,14 +56,6 @@ def clean_sales(sales: DataFrame) -> DataFrame:
 
 def drop_columns_in_place(spark: SparkSession, table: str,
                           columns: Sequence[str] = UNUSED_COLUMNS) -> DataFrame:
-    """Remove ``columns`` from the Parquet table at ``table`` and write it back.
-
-    The narrowed rows are first checkpointed to the shared folder, which cuts
-    their lineage to the files being replaced (Spark refuses to overwrite a
-    table it is reading) and keeps a durable copy while the old files are
-    deleted. Returns the table as written.
-    """
-    shared_dir(spark)
-    kept = spark.read.parquet(table).drop(*columns).checkpoint(eager=True)
-    replace_table(kept, table)
-    return spark.read.parquet(table)
+    """Remove ``columns`` from a table written by ``replace_table`` and return it as
+    written: its new version is made straight from the current one."""
+    return replace_table(drop_columns(current_table(spark, table), columns), table)

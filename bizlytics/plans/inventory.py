@@ -4,6 +4,8 @@
   picks meals to restock (it sorts ascending, as the original screen does,
   which favours well-stocked meals; ``ascending`` is a parameter).
 * Sales value per meal, and the restock priority list ordered by it.
+* The stock ledger: what came in, was ordered and is left of every meal, day by day.
+* Meals that are ordered together.
 * Profit per user (quantity x (price - cost)), the most and least profitable
   users, and the mean profit per user (customer lifetime value).
 """
@@ -13,9 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bizlytics.functions.columns import money, ratio
+from bizlytics.functions.columns import money, month_start, ratio
+from bizlytics.operators.baskets import pair_lift
 from bizlytics.operators.economics import amount_by
 from bizlytics.operators.ranking import top_k
+from bizlytics.operators.trends import with_balance
+from bizlytics.session import job_home
+from bizlytics.sources.sinks import replace_table
 from bizlytics.sources.tables import TableFolder
 
 
@@ -59,6 +65,35 @@ def restock_priority(meals: DataFrame, orders: DataFrame, stock: DataFrame,
     return catalogue.join(perf, "meal_id", "left").select("meal_id", "eatery", "prod_perf")
 
 
+def stock_ledger(orders: DataFrame, stock: DataFrame) -> DataFrame:
+    """(meal_id, day, stocked, ordered, balance, short) for every day on which a meal
+    was stocked or ordered.
+
+    The balance is all that was stocked minus all that was ordered up to that day,
+    starting from 0; ``short`` marks days on which it is below 0. Meals missing from the
+    catalogue are kept, repeated rows count and an unknown quantity counts as 0.
+    """
+    def moved(rows, day, quantity, stocked, ordered):
+        known = rows.where(F.col("meal_id").isNotNull())
+        amount = F.coalesce(F.col(quantity), F.lit(0)).cast("long")
+        return known.select("meal_id", F.col(day).alias("day"), (amount * stocked).alias("stocked"),
+                            (amount * ordered).alias("ordered"))
+
+    rows = (moved(stock, "stocking_date", "stocked_quantity", 1, 0)
+            .union(moved(orders, "order_date", "order_quantity", 0, 1)))
+    days = (rows.groupBy("meal_id", "day").agg(F.sum("stocked").alias("stocked"), F.sum("ordered").alias("ordered"))
+            .withColumn("change", F.col("stocked") - F.col("ordered")))
+    return (with_balance(days, "meal_id", "day", "change", month_start("day")).drop("change")
+            .withColumn("short", F.col("balance") < 0))
+
+
+def meal_pairs(orders: DataFrame) -> DataFrame:
+    """Every pair of meals found in one order: orders with both, with each, and the lift,
+    which is above 1 for meals that go together more often than by chance."""
+    return pair_lift(orders, "order_id", "meal_id").withColumnsRenamed(
+        {"a": "meal_a", "b": "meal_b", "both": "orders_both", "with_a": "orders_a", "with_b": "orders_b"})
+
+
 def user_profit(meals: DataFrame, orders: DataFrame) -> DataFrame:
     """(user_id, profit) over priced lines: quantity x (price - cost)."""
     lines = orders.join(meals, "meal_id")
@@ -89,6 +124,17 @@ def stock_ratio_job(spark: SparkSession, folder: str) -> DataFrame:
     return stock_ratio(t.delivery_orders, t.meal_stock)
 
 
+def stock_ledger_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the stock ledger table and return it as written."""
+    t = TableFolder(spark, folder)
+    path = out or f"{job_home(spark, 'meal_stock_ledger', folder)}/ledger"
+    return replace_table(stock_ledger(t.delivery_orders, t.meal_stock), path)
+
+
+def meal_pairs_job(spark: SparkSession, folder: str) -> DataFrame:
+    return meal_pairs(TableFolder(spark, folder).delivery_orders)
+
+
 def sales_top_job(spark: SparkSession, folder: str) -> DataFrame:
     t = TableFolder(spark, folder)
     return sales_top(t.meals, t.delivery_orders)

@@ -1,6 +1,11 @@
 """Writing result tables.
 
-Tables are Parquet folders. A table partitioned by a period column is
+Tables are Parquet folders. A table that is replaced whole has two of them, ``even``
+and ``odd``. A new version is written to the one that readers don't use, and they
+switch to it once it is complete, so a write that is cut off leaves the old version in
+place. A version stays readable until the next but one is written.
+
+A table partitioned by a period column is
 rewritten period by period (dynamic partition overwrite): a rerun replaces
 exactly the periods it recomputed and leaves the others alone, so reruns are
 idempotent and cheap. Spark's commit protocol writes each task's output to a
@@ -21,14 +26,45 @@ from pyspark.sql.types import StructType
 from bizlytics.session import shared_dir
 
 
-def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = (),
-                  schema: StructType | None = None) -> None:
-    """Replace a whole table with ``df`` (cast to ``schema`` when given)."""
+def _folder(spark: SparkSession, path: str):
+    """A folder and its file system, local or remote."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder, folder.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def table_version(spark: SparkSession, path: str) -> int:
+    """Number of the newest complete version of a replaced table, 0 if it has none."""
+    newest = 0
+    for name in ("even", "odd"):
+        folder, files = _folder(spark, f"{path}/{name}")
+        marks = [s.getPath().getName() for s in files.listStatus(folder)] if files.exists(folder) else []
+        newest = max([newest, *(int(m.removeprefix("_version-")) for m in marks if m.startswith("_version-"))])
+    return newest
+
+
+def version_path(path: str, version: int) -> str:
+    return f"{path}/{'odd' if version % 2 else 'even'}"
+
+
+def current_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a table written by ``replace_table``."""
+    version = table_version(spark, path)
+    if not version:
+        raise FileNotFoundError(f"no table has been written to {path}")
+    return spark.read.parquet(version_path(path, version))
+
+
+def replace_table(df: DataFrame, path: str, schema: StructType | None = None) -> DataFrame:
+    """Replace a whole table with ``df`` (cast to ``schema`` when given) and return it as
+    written. ``df`` may be made from the table's current version. One write at a time."""
+    spark = df.sparkSession
     out = df.to(schema) if schema is not None else df
-    writer = out.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    version = table_version(spark, path) + 1
+    target = version_path(path, version)
+    out.write.mode("overwrite").parquet(target)
+    mark, files = _folder(spark, f"{target}/_version-{version}")
+    files.create(mark).close()
+    return spark.read.schema(out.schema).parquet(target)
 
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
@@ -70,8 +106,7 @@ def complete_merges(spark: SparkSession, path: str, partition_by: Sequence[str])
     """Repeat the overwrite of a merge that was cut off after its merged rows
     had been written, so that partitions removed but not yet replaced come back."""
     hadoop = spark._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(f"{path}_changes")
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    folder, files = _folder(spark, f"{path}_changes")
     if not files.exists(folder):
         return
     for status in files.listStatus(folder):
@@ -89,10 +124,8 @@ def apply_change(spark: SparkSession, merged: DataFrame, path: str,
     change = f"{path}_changes/{uuid.uuid4().hex}"
     merged.write.parquet(change)
     replace_partitions(spark.read.schema(merged.schema).parquet(change), path, partition_by)
-    hadoop = spark._jvm.org.apache.hadoop.fs
-    folder = hadoop.Path(change)
-    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
-    files.create(hadoop.Path(folder, "_applied")).close()
+    folder, files = _folder(spark, change)
+    files.create(_folder(spark, f"{change}/_applied")[0]).close()
     files.delete(folder, True)
 
 

@@ -6,11 +6,13 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from bizlytics import export
 from bizlytics.operators.cleaning import split_address
 from bizlytics.plans import housing, population
-from bizlytics.sources.delimited import load_delimited, write_delimited
+from bizlytics.sources.delimited import load_delimited, read_delimited, write_delimited
+from bizlytics.sources.sinks import current_table, replace_table
 
 
 def test_fill_property_address_from_same_parcel(spark):
@@ -35,13 +37,27 @@ def test_split_address_takes_parts_from_the_right(spark):
 
 def test_drop_columns_in_place_rewrites_the_table(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="drop-"), "t")
-    spark.createDataFrame([(1, "x", "y")], "a int, b string, c string").write.parquet(path)
+    replace_table(spark.createDataFrame([(1, "x", "y")], "a int, b string, c string"), path)
     out = housing.drop_columns_in_place(spark, path, ["b"])
     assert out.columns == ["a", "c"]
-    assert spark.read.parquet(path).columns == ["a", "c"]
+    assert current_table(spark, path).columns == ["a", "c"]
     assert [tuple(r) for r in out.collect()] == [(1, "y")]
 
 
+def test_a_write_cut_off_midway_leaves_the_old_table(spark, tmp_path):
+    path, numbers = str(tmp_path / "t"), lambda df: sorted(r[0] for r in df.collect())
+    with pytest.raises(FileNotFoundError):
+        current_table(spark, path)
+    for version in range(1, 4):
+        replace_table(spark.range(version), path)
+        with pytest.raises(Exception):
+            replace_table(spark.range(100).select(F.when(F.col("id") == 99, F.raise_error(F.lit("cut off")))
+                                                  .otherwise(F.col("id")).alias("id")), path)
+        assert numbers(current_table(spark, path)) == list(range(version))
+    doubled = replace_table(current_table(spark, path).select(F.col("id") * 2), path)
+    assert numbers(doubled) == numbers(current_table(spark, path)) == [0, 2, 4]
+
+
 def test_rates_count_each_population_once(spark):
     d = dt.date(2021, 1, 1)
     rows = [  # two days of two countries on one continent, one country without a continent
@@ -72,6 +88,26 @@ def test_delimited_round_trip_keeps_quotes_newlines_empty_and_null(spark):
     assert sorted(tuple(r) for r in back.collect()) == rows
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_one_file_with_quoted_line_breaks_is_read_by_many_tasks(spark, tmp_path, monkeypatch, ending):
+    # Made-up records: some span many parts of the file, some are blank or hold quotes only.
+    texts = ["plain", 'say "hi"', "", None, "a\nb\n\nc", '"', "\n" * 50, "x,y\n" * 400, "\r\nz", " é "]
+    rows = [(i, texts[i * 7 % 10]) for i in range(3000)]
+    quoted = lambda t: "" if t is None else '"' + t.replace('"', '""') + '"'
+    lines = ["id,text", *(f"{i},{quoted(t)}" for i, t in rows)]
+    (tmp_path / "a.csv").write_bytes(ending.join(lines).encode())
+    (tmp_path / "b.csv").write_bytes((ending.join(lines[:2]) + ending * 3).encode())
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 5000)
+    try:
+        found = read_delimited(spark, str(tmp_path), "id long, text string")
+        assert sorted(map(tuple, found.collect())) == sorted(rows + rows[:1])
+        assert found.select(F.spark_partition_id()).distinct().count() > 20
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    with pytest.raises(Exception):
+        read_delimited(spark, str(tmp_path), "id date, text string").collect()
+
+
 def test_export_replaces_the_same_run_and_checks_parameters(spark, sf_small):
     out = tempfile.mkdtemp(prefix="export-")
     p1 = export.export_report(spark, "names_top_ranked", sf_small, out, {"sex": "M", "k": "3"})
