@@ -5,8 +5,8 @@ All three run as Structured Streaming queries with a checkpoint, so a
 stopped job resumes from the last committed micro-batch. Rows may arrive
 weeks late; none is dropped, so no watermark is used: the monthly-user
 state (one entry per distinct (month, user)) lives in the RocksDB state
-store, and the daily revenue table is recomputed per touched day from the
-landed rows.
+store, and the daily revenue table is summed from what each batch added to a
+day, beside one stored row for every order of a day and eatery.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from bizlytics.functions.columns import money, month_start
-from bizlytics.sources.sinks import read_table, replace_partitions, table_exists, upsert
+from bizlytics.sources.sinks import materialise, read_table, replace_partitions, table_exists, upsert
 from bizlytics.sources.tables import read_table as read_source
 from bizlytics.streaming.sources import stream_home, table_stream
 
@@ -108,48 +108,59 @@ def daily_revenue(meals: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def merge_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, meals: DataFrame,
-                      landed: str, table: str, log: str) -> None:
-    """Merge one batch of order rows into the daily revenue table.
-
-    1. Land the batch in the partitions (month, batch_id) of the landed
-       table, sorted by day within each file; a replayed batch overwrites
-       exactly its own partitions.
-    2. Recompute every eatery of the days the batch touches from all landed
-       rows of those days: month partitions are pruned, and the day filter is
-       pushed into the Parquet scan, where the sorted files let it skip row
-       groups of other days. Distinct order counts are not additive, so days
-       are recomputed from rows rather than incremented; a late row costs
-       one day of landed rows, never the whole history.
-    3. Upsert those (day, eatery) rows into the month partitions of the
-       daily table (small, aggregated rows).
-    4. Record the batch in the batch log.
-    Each step is idempotent, so a restart that replays the batch converges.
+                      home: str) -> None:
+    """Merge one batch of order rows into the daily revenue table ``home``/daily.
+
+    1. Reduce the batch to one row per day, eatery and order.
+    2. Store the keys of those rows that no earlier batch has, in ``orders``. Only keys
+       of the batch's own days are compared, so an order that comes in pieces counts
+       once, and order rows are never read again.
+    3. Store what the batch adds to each day and eatery, in ``added``.
+    4. Sum that over all batches for the batch's days, and upsert the sums.
+    5. Record the batch in the log ``batches``.
+    Each step replaces what the same batch wrote before, so a restart that repeats a
+    batch leaves the same tables.
     """
-    batch = batch.persist()  # read several times below; recomputable if lost
-    rows = (batch.withColumn("delivr_month", month_start("order_date"))
-                 .withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                 .sortWithinPartitions("order_date"))
-    replace_partitions(rows, landed, ["delivr_month", "batch_id"])
+    day = ["order_date", "eatery"]
+    number = F.lit(batch_id).cast("bigint").alias("batch_id")
+    month = month_start("order_date").alias("delivr_month")
+    batch = batch.persist()  # read for the log as well; recomputable if lost
+    lines = materialise(batch.join(meals, "meal_id").groupBy(*day, "order_id").agg(
+        F.sum(F.col("meal_price") * F.col("order_quantity")).alias("revenue"),
+        F.count(F.lit(1)).alias("order_lines")))
     # The distinct days of one batch: bounded by the span the batch covers.
-    days = [r[0] for r in batch.select("order_date").distinct().collect()]
-    if days:
+    days = [r[0] for r in lines.select("order_date").distinct().collect()]
+
+    def of_days(table: str) -> DataFrame:
         months = sorted({dt.date(d.year, d.month, 1) for d in days})
-        history = (spark.read.parquet(landed)
-                   .where(F.col("delivr_month").isin(months) & F.col("order_date").isin(days)))
-        fresh = (daily_revenue(meals, history).to(DAILY_REVENUE_SCHEMA)
-                 .withColumn("delivr_month", month_start("order_date")))
-        upsert(spark, fresh, table, ["order_date", "eatery"], ["delivr_month"])
-    log_row = batch.agg(F.count(F.lit(1)).alias("rows")).select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"), "rows")
-    replace_partitions(log_row, log, ["batch_id"])
+        rows = spark.read.parquet(f"{home}/{table}")
+        return rows.where(F.col("delivr_month").isin(months) & F.col("order_date").isin(days))
+
+    if days:
+        fresh = lines.select(*day, "order_id")
+        if table_exists(spark, f"{home}/orders"):
+            known = of_days("orders").where(F.col("batch_id") < batch_id)
+            fresh = fresh.join(known.select(*day, "order_id"), [*day, "order_id"], "left_anti")
+        fresh = materialise(fresh)
+        # Sorted by day, so that later batches skip the row groups of other days.
+        replace_partitions(fresh.select("*", month, number).sortWithinPartitions("order_date"),
+                           f"{home}/orders", ["delivr_month", "batch_id"])
+        sums = lines.groupBy(*day).agg(F.sum("revenue").alias("revenue"), F.sum("order_lines").alias("order_lines"))
+        added = sums.join(fresh.groupBy(*day).agg(F.count(F.lit(1)).alias("orders")), day, "left")
+        replace_partitions(added.select(*day, money("revenue").alias("revenue"), "order_lines",
+                                        F.coalesce("orders", F.lit(0)).alias("orders"), month, number),
+                           f"{home}/added", ["delivr_month", "batch_id"])
+        totals = of_days("added").where(F.col("batch_id") <= batch_id).groupBy(*day).agg(
+            *[F.sum(c).alias(c) for c in ("revenue", "order_lines", "orders")])
+        upsert(spark, totals.to(DAILY_REVENUE_SCHEMA).select("*", month), f"{home}/daily", day, ["delivr_month"])
+    replace_partitions(batch.agg(F.count(F.lit(1)).alias("rows")).select(number, "rows"), f"{home}/batches", ["batch_id"])
     batch.unpersist()
 
 
 def start_daily_revenue(spark: SparkSession, orders: DataFrame, meals: DataFrame, home: str,
                         available_now: bool = True) -> StreamingQuery:
     def write(batch: DataFrame, batch_id: int) -> None:
-        merge_daily_batch(spark, batch, batch_id, meals, f"{home}/landed", f"{home}/daily",
-                          f"{home}/batches")
+        merge_daily_batch(spark, batch, batch_id, meals, home)
 
     writer = (orders.writeStream.foreachBatch(write)
                     .option("checkpointLocation", f"{home}/checkpoint"))
@@ -158,7 +169,7 @@ def start_daily_revenue(spark: SparkSession, orders: DataFrame, meals: DataFrame
 
 
 def daily_revenue_job(spark: SparkSession, folder: str) -> DataFrame:
-    home = stream_home(spark, "delivery_daily_revenue", folder)
+    home = stream_home(spark, "delivery_revenue_by_day", folder)
     q = start_daily_revenue(spark, table_stream(spark, folder, "delivery_orders.parquet"),
                             read_source(spark, folder, "meals"), home)
     q.awaitTermination()

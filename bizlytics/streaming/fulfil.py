@@ -21,7 +21,7 @@ from bizlytics.streaming.sources import stream_home, table_stream
 
 HOUR_ORDER_SCHEMA = StructType([
     StructField("window_start", TimestampNTZType()), StructField("order_id", LongType()),
-    StructField("pizzas", LongType()), StructField("window_month", DateType()),
+    StructField("pizzas", LongType()), StructField("window_day", DateType()),
 ])
 RUNNER_SCHEMA = StructType([
     StructField("runner_id", IntegerType()), StructField("assigned", LongType()),
@@ -62,8 +62,9 @@ def start_hourly_pizzas(spark: SparkSession, pizzas: DataFrame, home: str,
                                "order_id", "pizzas"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        updates = batch.withColumn("window_month", F.trunc(F.to_date("window_start"), "month"))
-        upsert(spark, updates, f"{home}/hour_orders", ["window_start", "order_id"], ["window_month"])
+        # Partitioned by day, so that a late row costs one day's rows.
+        updates = batch.withColumn("window_day", F.to_date("window_start"))
+        upsert(spark, updates, f"{home}/hour_orders", ["window_start", "order_id"], ["window_day"])
 
     return _start(per_order, write, f"{home}/checkpoint", available_now)
 
@@ -76,7 +77,7 @@ def hourly_result(spark: SparkSession, table: str) -> DataFrame:
 
 
 def hourly_pizzas_job(spark: SparkSession, folder: str) -> DataFrame:
-    home = stream_home(spark, "pizza_hourly", folder)
+    home = stream_home(spark, "pizza_hours_by_day", folder)
     start_hourly_pizzas(spark, table_stream(spark, folder, "pizza_orders.parquet"),
                         home).awaitTermination()
     return hourly_result(spark, f"{home}/hour_orders")

@@ -2,6 +2,7 @@
 steps and late rows for an earlier month in the last step: the final tables
 must equal the batch computation over all rows."""
 
+import datetime as dt
 import glob
 import os
 import shutil
@@ -65,6 +66,22 @@ def test_daily_revenue_and_mau_streams_restart_and_merge_late_rows(spark, tiny):
     assert _sorted(mau) == _sorted(want_mau)
 
 
+def test_a_late_row_reads_no_landed_orders_and_a_repeated_batch_counts_once(spark, tmp_path):
+    # Made-up orders: order 1 comes in two batches, meal 9 is unknown.
+    day = dt.date(2018, 5, 1)
+    batches = [[(day, 1, 1, 1, 2), (day, 1, 1, 2, 1), (day, 2, 2, 1, None)],
+               [(day, 1, 1, 1, 1), (day, 3, 3, 2, 1), (day + dt.timedelta(40), 3, 4, 9, 1)], [], [(day, 1, 1, 3, 1)]]
+    schema = "order_date date, user_id long, order_id long, meal_id long, order_quantity int"
+    meals = spark.createDataFrame([(1, "A", 2), (2, "A", 5), (3, "b", None)], "meal_id long, eatery string, meal_price int")
+    for number in (0, 1, 1, 2, 3, 3):
+        ds.merge_daily_batch(spark, spark.createDataFrame(batches[number], schema), number, meals, str(tmp_path))
+    daily = spark.read.parquet(str(tmp_path / "daily")).select("order_date", "eatery", "revenue", "order_lines", "orders")
+    assert _sorted(daily) == [(day, "A", 16, 5, 3), (day, "b", None, 1, 1)]
+    stored = spark.read.parquet(str(tmp_path / "orders"))
+    assert stored.count() == 4 and "order_quantity" not in stored.columns
+    assert _sorted(spark.read.parquet(str(tmp_path / "batches")).select("batch_id", "rows")) == [(0, 3), (1, 3), (2, 0), (3, 1)]
+
+
 def test_runner_stream_counts_match_batch_after_restart(spark, tiny):
     runners = spark.read.parquet(os.path.join(tiny, "runner_orders.parquet"))
     first, second = runners.randomSplit([0.5, 0.5], seed=7)
