@@ -23,6 +23,7 @@ UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SLICE_BYTES = 4 << 20
 
 BLOCK = 1 << 16  # bytes hashed at a time
+LONG_WORD = 256  # bytes; the sums of some longer words are equal by their construction
 FACTOR, BASE, *_values = (2 * int(x) + 1 for x in np.random.default_rng(7).integers(0, 2**63, 258, np.uint64))
 BYTE_VALUES = np.array(_values, np.uint64)
 IN_WORD = np.array([not bytes([i]).isspace() for i in range(256)])
@@ -91,7 +92,7 @@ def word_hashes(text: bytes) -> np.ndarray:
 
     A word's hash is a polynomial of its bytes, the difference of two running sums
     over the text. The text is taken in blocks, which end before a word that may go
-    on; a word longer than a block is hashed on its own.
+    on. Words of ``LONG_WORD`` bytes or more are hashed on their own.
     """
     found, at = [np.empty(0, np.uint64)], 0
     while at < len(text):
@@ -110,6 +111,9 @@ def word_hashes(text: bytes) -> np.ndarray:
             starts, ends = starts[:-1], ends[:-1]
         sums = np.zeros(len(part) + 1, np.uint64)
         np.cumsum(BYTE_VALUES[part] * POWERS[:len(part)], out=sums[1:])
-        found.append(mix((sums[ends] - sums[starts]) * INVERSES[starts]))
+        hashes = mix((sums[ends] - sums[starts]) * INVERSES[starts])
+        for i in np.flatnonzero(ends - starts >= LONG_WORD).tolist():
+            hashes[i] = xxhash.xxh3_64_intdigest(text[at + int(starts[i]):at + int(ends[i])])
+        found.append(hashes)
         at += size
     return np.concatenate(found)

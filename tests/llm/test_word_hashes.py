@@ -27,3 +27,13 @@ def test_words_around_the_length_of_a_block():
         alone, = texts.word_hashes(word)
         assert texts.word_hashes(b"a " + word + b" b")[1] == alone
         assert texts.word_hashes(word + b"\n" + word).tolist() == [alone, alone]
+
+
+def test_long_words_with_equal_sums_stay_apart():
+    """Words laid out so that a sum over powers, taken modulo 2**64, can't tell them apart."""
+    first, second = b"a", b"b"
+    for _ in range(11):
+        first, second = first + second, second + first
+    for size in (1024, 2048):
+        one, other = texts.word_hashes(first[:size] + b" " + second[:size])
+        assert one != other
