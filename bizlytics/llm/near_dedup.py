@@ -133,8 +133,10 @@ def long_signatures(texts: DataFrame, words: int) -> DataFrame:
 
     def run(batches):
         for batch, own in slices(batches, "text"):
-            minima = [signature(shingles(t, words), NUMBERS[256:]) for t in own]
-            bits = np.packbits((np.array(minima) >> 20).astype(np.uint8) & 1, axis=1).view(np.int64)
+            bits = np.empty((len(own), BITS // 8), np.uint8)
+            for row, text in zip(bits, own):  # packed at once, at a 64th of the minima's size
+                row[:] = np.packbits((signature(shingles(text, words), NUMBERS[256:]) >> 20).astype(np.uint8) & 1)
+            bits = bits.view(np.int64)
             yield pa.record_batch([batch.column("node"), *map(pa.array, bits.T.copy())], ["node", *columns])
 
     made = texts.mapInArrow(run, "node long, " + ", ".join(f"{c} long" for c in columns))
@@ -233,16 +235,18 @@ def find_near_copies(documents: DataFrame, words: int = 5, percent: int = 80,
                     F.col("id").eqNullSafe(F.col("component_id")).alias("kept")))
 
 
-def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
+def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """``documents`` with one row of each group: that with the smallest id, and of
-    equal ids the first. A null id comes last."""
+    equal ids the first. A null id comes last. All columns stay as they are."""
     # Written once with their numbers, so that these hold for whatever made the rows.
-    numbered = stored(with_row_key(documents, "copy_row"), "numbered-documents")
-    place = F.struct(F.col(id_col).isNull().alias("no_id"), F.col(id_col).alias("id"), F.col("copy_row").alias("row"))
-    found = find_near_copies(numbered.withColumn("copy_place", place), id_col="copy_place", **options)
-    dropped = materialise(found.where("not kept").select(F.col("copy_place.row").alias("copy_row")))
+    numbered = stored(with_row_key(documents.select(F.struct("*").alias("document"))), "numbered-documents")
+    own_id = F.col("document")[id_col]
+    place = F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), F.col("row_key").alias("row"))
+    found = find_near_copies(numbered.select(place.alias("id"), F.col("document")[text_col].alias("text")),
+                             id_col="id", text_col="text", **options)
+    dropped = materialise(found.where("not kept").select(F.col("id.row").alias("row_key")))
     few = dropped.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return numbered.join(F.broadcast(dropped) if few else dropped, "copy_row", "left_anti").select(*documents.columns)
+    return numbered.join(F.broadcast(dropped) if few else dropped, "row_key", "left_anti").select("document.*")
 
 
 def near_copies_job(spark: SparkSession, folder: str) -> DataFrame:
