@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizlytics.llm.text import lower_ascii
@@ -35,17 +35,17 @@ STATE_SETTINGS = {
 }
 
 
-def with_place(documents: DataFrame) -> DataFrame:
-    """Add the file and row that each document was read from."""
-    return documents.withColumns({"file": F.col("_metadata.file_path"),
-                                  "row": F.col("_metadata.row_index")})
+def with_place(documents: DataFrame, *columns: Column) -> DataFrame:
+    """The given columns, and the file and row that each document was read from."""
+    return documents.select(*columns, F.col("_metadata.file_path").alias("file"),
+                            F.col("_metadata.row_index").alias("row"))
 
 
-def narrow(documents: DataFrame, places: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Documents at (or, with ``left_anti``, not at) the given places. A short
-    list goes to every task, so that texts are not shuffled for it."""
+def narrow(documents: DataFrame, places: DataFrame, how: str, *columns: Column) -> DataFrame:
+    """Columns of the documents at (or, with ``left_anti``, not at) the given places. A
+    short list goes to every task, so that texts are not shuffled for it."""
     few = places.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return with_place(documents).join(F.broadcast(places) if few else places, PLACE, how)
+    return with_place(documents, *columns).join(F.broadcast(places) if few else places, PLACE, how)
 
 
 def track_arrivals(spark: SparkSession, home: str) -> DataFrame:
@@ -88,18 +88,18 @@ def find_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     home = home or work_path(spark, "exact-dedup", uuid.uuid4().hex)
     text = F.coalesce(lower_ascii(F.col(text_col)), F.lit(""))
     sha = F.sha2(text, 256)
-    (with_place(documents).select(F.col(id_col).alias("id"), *PLACE, sha.alias("text_sha256"))
+    own_id = F.col(id_col).alias("id")
+    (with_place(documents, own_id, sha.alias("text_sha256"))
      .withColumn("digest", F.left("text_sha256", F.lit(digest_chars)))
      .write.mode("append").parquet(f"{home}/arrivals"))
     arrivals = spark.read.parquet(f"{home}/arrivals")
-    found = (arrivals.join(track_arrivals(spark, home), "digest")
-             .select("id", *PLACE, "text_sha256", "digest", "copies", "last"))
-    found = materialise(found)
+    # The state is written out first, so that Spark can split a digest that many documents have.
+    found = materialise(arrivals.join(materialise(track_arrivals(spark, home)), "digest")
+                        .select("id", *PLACE, "text_sha256", "digest", "copies", "last"))
 
     # Full texts of all hits, grouped by their bytes; copies collapse before the shuffle.
     hits = found.where("copies > 1").select(*PLACE, "digest")
-    texts = narrow(documents, hits, "inner").select("digest", *PLACE, text.alias("bytes"),
-                                                    F.col(id_col).alias("id"))
+    texts = narrow(documents, hits, "inner", text.alias("bytes"), own_id)
     clashes = (texts.groupBy("digest", "bytes").agg(F.count("*").alias("n"))
                .groupBy("digest").agg(F.count("*").alias("texts")).where("texts > 1"))
     clashes = materialise(clashes.select("digest"))
@@ -119,9 +119,9 @@ def find_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 
 def drop_copies(documents: DataFrame, **options) -> DataFrame:
-    """``documents`` without the rows whose text another row keeps."""
+    """``documents`` without the rows whose text another row keeps; columns stay as they are."""
     dropped = materialise(find_copies(documents, **options).where("not kept").select(*PLACE))
-    return narrow(documents, dropped, "left_anti").select(*documents.columns)
+    return narrow(documents, dropped, "left_anti", F.struct("*").alias("document")).select("document.*")
 
 
 def find_copies_job(spark: SparkSession, folder: str) -> DataFrame:

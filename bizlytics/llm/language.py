@@ -26,6 +26,7 @@ DIMENSIONS = 2048
 LETTERS = 32  # 0: no letter; 1-26: a-z; 27-31: bytes of all other letters
 GRAMS = LETTERS**3
 UNKNOWN = "und"
+KIND = [("lang_pred", pa.string()), ("score", pa.float64())]
 
 
 def byte_codes() -> np.ndarray:
@@ -102,23 +103,17 @@ def has_letter(text: Column) -> Column:
     return F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
 
 
-def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray],
-                     keep: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:
-    """The columns ``keep``, ``lang_pred`` and ``score`` of every document.
-
-    The score is the cosine with the language's prototype, from 0 to 1. A text
-    that is null or has no letter gets ``und`` and 0, as does every text if
-    there are no profiles. Of equal scores the first language in code point
-    order wins. There is one result row per input row.
-    """
+def language_of(text: Column, spark: SparkSession, profiles: dict[str, np.ndarray]) -> Column:
+    """Struct of ``lang_pred`` and ``score`` for a text; see ``predict_language``. Only the
+    text goes to Python, whatever other columns its table has."""
     known = {lang: p / norm for lang, p in profiles.items() if (norm := np.linalg.norm(p))}
     names = [*known, UNKNOWN]
     table = np.stack([*map(gram_scores, known.values()), np.zeros(GRAMS)], axis=1) / np.sqrt(DIMENSIONS)
-    shared = documents.sparkSession.sparkContext.broadcast(table.astype(np.float32))
+    shared = spark.sparkContext.broadcast(table.astype(np.float32))
 
-    def predict(batches):
-        codes, scores = byte_codes(), shared.value
-        for batch, texts in slices(batches, "text", 2 << 20):
+    def predict(text: pa.Array, lettered: pa.Array) -> pa.Array:
+        codes, scores, found = byte_codes(), shared.value, []
+        for batch, texts in slices([pa.record_batch([text, lettered], ["text", "lettered"])], "text", 2 << 20):
             grams, owner = trigrams(texts, codes)
             keys = np.sort(owner.astype(np.int64) * GRAMS + grams)
             starts = np.flatnonzero(np.diff(keys, prepend=-1))
@@ -128,19 +123,43 @@ def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray],
             norm = np.sqrt(np.bincount(owner, times**2, minlength=n))
             cosine = np.stack([np.bincount(owner, times * scores[grams, i], minlength=n)
                                for i in range(len(names))], axis=1) / np.maximum(norm, 1)[:, None]
-            lettered = batch.column("lettered").to_numpy(zero_copy_only=False)
-            best = np.where(lettered & (len(names) > 1), cosine[:, :max(1, len(names) - 1)].argmax(axis=1),
-                            len(names) - 1)
-            yield pa.record_batch({
-                "row": batch.column("row"), "lang_pred": pa.array([names[i] for i in best]),
-                "score": pa.array(np.clip(cosine[np.arange(n), best], 0, 1).astype(np.float64))})
-
-    text = F.col(text_col)
-    rows = documents.select(F.struct(*keep).alias("row"), text.alias("text"),
-                            has_letter(text).alias("lettered"))
-    kind = rows.schema["row"].dataType.simpleString()
-    return (rows.mapInArrow(predict, f"row {kind}, lang_pred string, score double")
-            .select("row.*", "lang_pred", "score"))
+            has = batch.column("lettered").to_numpy(zero_copy_only=False)
+            best = np.where(has & (len(names) > 1), cosine[:, :max(1, len(names) - 1)].argmax(axis=1), len(names) - 1)
+            found.append(pa.StructArray.from_arrays(
+                [pa.array([names[i] for i in best], pa.string()),
+                 pa.array(np.clip(cosine[np.arange(n), best], 0, 1).astype(np.float64))], ["lang_pred", "score"]))
+        return pa.concat_arrays(found) if found else pa.array([], pa.struct(KIND))
+
+    # Not deterministic for Spark, lest it predict twice where a filter uses the result.
+    run = F.arrow_udf(predict, "lang_pred string, score double").asNondeterministic()
+    return run(text, has_letter(text))
+
+
+def predict_language(documents: DataFrame, profiles: dict[str, np.ndarray],
+                     keep: tuple[str, ...] = ("doc_id",), text_col: str = "text") -> DataFrame:
+    """The columns ``keep``, ``lang_pred`` and ``score`` of every document.
+
+    The score is the cosine with the language's prototype, from 0 to 1. A text
+    that is null or has no letter gets ``und`` and 0, as does every text if
+    there are no profiles. Of equal scores the first language in code point
+    order wins. There is one result row per input row.
+    """
+    found = language_of(F.col(text_col), documents.sparkSession, profiles)
+    return documents.select(*keep, found.alias("found")).select(*keep, "found.*")
+
+
+def fill_languages(documents: DataFrame, profiles: dict[str, np.ndarray], text_col: str = "text",
+                   lang_col: str = "lang") -> DataFrame:
+    """``documents`` in a language, with that predicted where none was given.
+
+    Texts that are null or have no letter are in no language and go. Without profiles
+    the others stay without one. All other columns stay as they are.
+    """
+    found = language_of(F.col(text_col), documents.sparkSession, profiles)
+    rows = documents.select(F.struct("*").alias("document"), found.alias("found"))
+    rows = rows.where((F.col("found.lang_pred") != UNKNOWN) | has_letter(F.col("document")[text_col]))
+    lang = F.coalesce(F.col("document")[lang_col], F.nullif("found.lang_pred", F.lit(UNKNOWN)))
+    return rows.select(*[lang.alias(c) if c == lang_col else F.col("document")[c].alias(c) for c in documents.columns])
 
 
 def is_held_out(id_col: str = "doc_id"):
