@@ -15,11 +15,9 @@ from bizlytics.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts in no language: those that are null or have no letter. Others stay
-    even if no document has a label to learn a language from."""
-    profiles = language.learn_profiles(docs)
-    found = language.predict_language(docs, profiles, keep=tuple(docs.columns))
-    return found.where((found.lang_pred != language.UNKNOWN) | language.has_letter(found.text)).select(*docs.columns)
+    """Drop texts in no language: those that are null or have no letter. Others without
+    a language get the predicted one, if any document has a label to learn from."""
+    return language.fill_languages(docs, language.learn_profiles(docs))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
