@@ -8,8 +8,8 @@ whole; whatever it holds also stands in the first document that has it.
 The windows left are compared one by one. Each is represented by one short anchor
 in it, chosen by hash, so equal windows have equal anchors and only about one word
 in four starts one. Anchors found in a single document settle most of the corpus.
-Windows around the others are compared by their 64-bit hashes: the smallest id
-that has a window keeps it.
+Windows around the others are compared by 128-bit hashes: the smallest id that has
+a window keeps it.
 
 Which anchors repeat is sent to all tasks as a bitmap of fixed size. On a corpus
 that fills it, more windows are compared, with the same result.
@@ -28,24 +28,25 @@ from bizlytics.sources.tables import read_table
 
 ANCHOR = 7  # words of an anchor; shorter ones repeat by chance
 MAP_WORDS = 1 << 21  # 64-bit words of the bitmap
-BASE = int(NUMBERS[1])
+BASES = int(NUMBERS[1]), int(NUMBERS[2])
+ITEM = ["item", "check"]  # the two halves of a hash
 CUT = 8  # a passage ends at one of so many changes of the anchor
 BROADCAST_SPANS = 6_000_000  # numbers of 8 bytes that go to all tasks
 
 
-def joined(ids: np.ndarray, length: int) -> np.ndarray:
+def joined(ids: np.ndarray, length: int, base: int) -> np.ndarray:
     """Polynomial hash of every run of ``length`` words, put together from halves."""
     if length == 1:
         return ids
     half = length // 2
-    part = joined(ids, half)
-    both = part[:-half] * np.uint64(pow(BASE, half, 1 << 64)) + part[half:]
-    return both[:-1] * np.uint64(BASE) + ids[length - 1:] if length % 2 else both
+    part = joined(ids, half, base)
+    both = part[:-half] * np.uint64(pow(base, half, 1 << 64)) + part[half:]
+    return both[:-1] * np.uint64(base) + ids[length - 1:] if length % 2 else both
 
 
-def runs(ids: np.ndarray, length: int) -> np.ndarray:
-    """Hash of every run of ``length`` words."""
-    return mix(joined(ids, length))
+def runs(ids: np.ndarray, length: int, half: int = 0) -> np.ndarray:
+    """Half of the hash of every run of ``length`` words."""
+    return mix(joined(ids, length, BASES[half]))
 
 
 def window_anchors(ids: np.ndarray, length: int) -> np.ndarray:
@@ -57,14 +58,16 @@ def window_anchors(ids: np.ndarray, length: int) -> np.ndarray:
     return least
 
 
-def passages(ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and span of the passages of a text. A span is the number of windows
+def passages(ids: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both halves of the hash and span of the passages of a text. A span is the number of windows
     in the upper, the first one in the lower half of a 64-bit number."""
     anchors = window_anchors(ids, length)
     ends = (anchors[1:] != anchors[:-1]) & ((anchors[1:] >> 20) % CUT == 0)
     starts = np.concatenate([[0], np.flatnonzero(ends) + 1])
     sizes = np.diff(starts, append=len(anchors))
-    return np.add.reduceat(mix(runs(ids, length)), starts), (sizes << 32) + starts
+    # Sums over the windows; one more mix keeps windows from trading places unnoticed.
+    item, check = (np.add.reduceat(mix(runs(ids, length, half)), starts) for half in (0, 1))
+    return item, check, (sizes << 32) + starts
 
 
 def covered(spans: pa.ListScalar, size: int, beyond: int = 0) -> np.ndarray:
@@ -79,31 +82,31 @@ def covered(spans: pa.ListScalar, size: int, beyond: int = 0) -> np.ndarray:
 
 
 def find_items(documents: DataFrame, length: int, pick) -> DataFrame:
-    """``item``, ``span``, ``rank`` and ``text_key`` of what ``pick`` finds in the
+    """``item``, ``check``, ``span``, ``rank`` and ``text_key`` of what ``pick`` finds in the
     word ids of a text and the spans settled before."""
     def run(batches):
         for batch, texts in slices(batches, "text"):
-            items, spans = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+            columns = [[np.zeros(0, np.uint64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]]
             counts = np.zeros(len(texts), np.int64)
             for i, (text, settled) in enumerate(zip(texts, batch.column("spans"))):
                 if len(ids := word_hashes(text)) >= length:
-                    found = pick(ids, settled)
-                    items.append(found[0])
-                    spans.append(found[1])
-                    counts[i] = len(found[0])
+                    for column, values in zip(columns, pick(ids, settled)):
+                        column.append(values)
+                    counts[i] = len(columns[0][-1])
             yield pa.record_batch({
-                "item": pa.array(np.concatenate(items).view(np.int64)), "span": pa.array(np.concatenate(spans)),
+                **{c: pa.array(np.concatenate(values).view(np.int64)) for c, values in zip([*ITEM, "span"], columns)},
                 **{c: pa.array(np.repeat(batch.column(c).to_numpy(), counts)) for c in ("rank", "text_key")}})
 
     return (documents.select("text", "spans", "rank", "text_key")
-            .mapInArrow(run, "item long, span long, rank long, text_key long"))
+            .mapInArrow(run, "item long, check long, span long, rank long, text_key long"))
 
 
 def seen_before(found: DataFrame) -> DataFrame:
     """``text_key`` and ``span`` of the items that a smaller id also has."""
-    first = (found.groupBy("item").agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
-             .where("low < high").select("item", "low"))
-    return found.join(first, "item").where("low < rank").select("text_key", "span")
+    first = stored(found.groupBy(*ITEM).agg(F.min("rank").alias("low"), F.max("rank").alias("high"))
+                   .where("low < high").select(*ITEM, "low"), "first-owners")
+    # Written first, so that Spark can split an item that many documents have.
+    return found.join(first, ITEM).where("low < rank").select("text_key", "span")
 
 
 def merged(spans: pa.ListScalar) -> np.ndarray:
@@ -135,7 +138,8 @@ def repeated_anchors(documents: DataFrame, length: int) -> np.ndarray:
     def pick(ids, settled):
         anchors = window_anchors(ids, length)
         found = np.unique(anchors[~covered(settled, len(anchors))])
-        return found, np.zeros(len(found), np.int64)
+        # What other anchors are taken for repeated only costs comparisons.
+        return found, np.zeros_like(found), np.zeros(len(found), np.int64)
 
     place = F.col("item").bitwiseAND(MAP_WORDS - 1).alias("place")
     bit = F.expr("shiftleft(1L, cast(shiftrightunsigned(item, 58) as int))")
@@ -159,7 +163,7 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
         bitmap, anchors = shared.value, window_anchors(ids, length)
         hit = (bitmap[anchors & (MAP_WORDS - 1)] >> (anchors >> 58) & 1).astype(bool)
         hit = np.flatnonzero(hit & ~covered(settled, len(anchors)))
-        return runs(ids, length)[hit], hit + (1 << 32)
+        return runs(ids, length)[hit], runs(ids, length, 1)[hit], hit + (1 << 32)
 
     windows = stored(find_items(documents, length, pick), "windows")
     return settled.union(seen_before(windows))
@@ -171,7 +175,7 @@ def remove_repeats(documents: DataFrame, length: int = 13, id_col: str = "doc_id
 
     A word goes if any window over it also starts in a document with a smaller
     id; windows are judged on the input. The other words are joined by a blank.
-    A null text has no words; a null id counts as larger than any. Repeated rows
+    Ids are whole numbers. A null text has no words; a null id counts as larger than any. Repeated rows
     each get a result row and do not remove each other. Other columns are ignored.
     """
     rank = F.coalesce(F.col(id_col).cast("long"), F.lit(2**63 - 1))
