@@ -5,8 +5,11 @@ All others fall into classes by their last two bytes; a state emits the class, a
 the class its words by their smoothed frequency. Every text ends with an end token.
 
 Baum-Welch starts from random emissions, which break the symmetry between states.
-Each round runs over all training texts, whole, and sums their expected counts
-across tasks; the rounds end when the likelihood stops improving. Scoring runs the
+Each round runs over whole texts and sums their expected counts across tasks. The
+first rounds see a sixteenth of the texts, then a quarter, which gets close at little
+cost; the last ones see all. Each part ends when the likelihood stops improving. Texts
+are stored once as class numbers, in order of length, since texts of a batch advance
+together and one long text would hold up many short ones. Scoring runs the
 scaled forward recursion over each whole text, so the likelihood is exact.
 """
 
@@ -14,6 +17,7 @@ from __future__ import annotations
 
 import zlib
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,6 +33,9 @@ STATES = 8
 OWN_WORDS = 50_000  # most words with their own emission probabilities
 ENDINGS = 512  # classes of all other words
 LEAST_GAIN = 1e-4  # share of the log likelihood that a round must gain for another one
+PARTS = (16, 4, 1)  # the first rounds see every 16th text
+TASK_TOKENS = 50_000_000  # most tokens of a training task, more or less
+BATCH_TOKENS = 1_500_000  # that advance together
 PRIOR = 0.1  # added to the count of every word, seen or not
 
 
@@ -103,37 +110,77 @@ class Model:
         return Model(start / start.sum(), move / move.sum(axis=1, keepdims=True), emit / emit.sum(axis=0), self.own)
 
 
-def train(documents: DataFrame, own: dict[bytes, int], shares: np.ndarray, seed: int = 3) -> Model:
+def encode(documents: DataFrame, model: Model, tokens: int) -> DataFrame:
+    """``classes`` of every text, stored in order of length within each task's share."""
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches):
+        for batch, texts in slices(batches, "text"):
+            found = [shared.value.classes(text.lower().split()) for text in texts]
+            yield pa.record_batch({"row_key": batch.column("row_key"), "classes": pa.array(found, pa.list_(pa.int32()))})
+
+    tasks = max(documents.sparkSession.sparkContext.defaultParallelism, -(-tokens // TASK_TOKENS))
+    return stored(with_row_key(documents.select("text")).mapInArrow(run, "row_key long, classes array<int>")
+                  .repartition(tasks, "row_key").sortWithinPartitions(F.size("classes"), "row_key"), "word-classes")
+
+
+def token_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Texts of about ``BATCH_TOKENS`` tokens, one text at least."""
+    texts, total = [], 0
+    for batch in batches:
+        lists = batch.column("classes")
+        ends, flat = lists.offsets.to_numpy() - lists.offsets[0].as_py(), lists.flatten().to_numpy()
+        for start, end in zip(ends[:-1].tolist(), ends[1:].tolist()):
+            texts.append(flat[start:end])
+            total += end - start
+            if total >= BATCH_TOKENS:
+                yield texts
+                texts, total = [], 0
+    if texts:
+        yield texts
+
+
+def train(documents: DataFrame, own: dict[bytes, int], shares: np.ndarray, tokens: int, seed: int = 3) -> Model:
     """Baum-Welch on the texts of ``documents``; ``shares`` are the classes'
-    shares of all tokens."""
+    shares of all ``tokens``."""
     rng = np.random.default_rng(seed)
     emit = shares[:, None] * rng.gamma(2.0, size=(len(shares), STATES))
     move = np.full((STATES, STATES), 0.2 / STATES) + 0.8 * np.eye(STATES)
     model = Model(np.full(STATES, 1 / STATES), move, emit / emit.sum(axis=0), own)
+    encoded = encode(documents, model, tokens)
     columns = [f"s{i}" for i in range(STATES)]
-    size, before = len(shares) + STATES + 1, -np.inf
-    while True:
-        shared = documents.sparkSession.sparkContext.broadcast(model)
+    size = len(shares) + STATES + 1
+
+    def expected(texts: DataFrame, model: Model) -> tuple[np.ndarray, float]:
+        shared = documents.sparkSession.sparkContext.broadcast(Model(model.start, model.move, model.emit, {}))
 
         def count(batches):
             counts = np.zeros((size + 1, STATES))
-            for _, texts in slices(batches, "text"):
-                found, likelihood = shared.value.expected_counts(
-                    [shared.value.classes(t.lower().split()) for t in texts])
+            for texts in token_batches(batches):
+                found, likelihood = shared.value.expected_counts(texts)
                 counts[:size] += found
                 counts[size, 0] += likelihood
             rows = np.flatnonzero(counts.any(axis=1))
             yield pa.record_batch([pa.array(rows.astype(np.int32)), *map(pa.array, counts[rows].T.copy())],
                                   ["row", *columns])
 
-        summed = (documents.select("text").mapInArrow(count, "row int, " + ", ".join(f"{c} double" for c in columns))
+        summed = (texts.select("classes").mapInArrow(count, "row int, " + ", ".join(f"{c} double" for c in columns))
                   .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
         counts = np.zeros((size + 1, STATES))
         counts[summed["row"].to_numpy()] = np.stack([summed[c].to_numpy() for c in columns], axis=1)
-        model, likelihood = model.updated(counts[:size], shares), counts[size, 0]
-        if likelihood - before <= LEAST_GAIN * abs(likelihood):
-            return model
-        before = likelihood
+        return counts[:size], counts[size, 0]
+
+    for part in PARTS:
+        texts, before = encoded.where(F.pmod(F.xxhash64("row_key"), F.lit(part)) == 0), -np.inf
+        while True:
+            counts, likelihood = expected(texts, model)
+            if not counts.any():
+                break
+            model = model.updated(counts, shares)
+            if likelihood - before <= LEAST_GAIN * abs(likelihood):
+                break
+            before = likelihood
+    return model
 
 
 def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id",
@@ -143,7 +190,9 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
     Returns one row per document: id, n_tokens (words and the end), n_known (those
     seen in training), train_tokens, base_score (log10 probability by smoothed word
     frequency alone) and score (log10 probability of the text under the model). A-Z
-    count as lower case; null is an empty text. Other columns are ignored.
+    count as lower case; null is an empty text. Repeated rows each get a result row. A
+    text is taken whole by one task, however long it is. Without training texts all
+    words are equally likely. Other columns are ignored.
     """
     training = training.select(F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     words = stored(word_frequencies(training, lower=True), "vocabulary")
@@ -154,7 +203,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
 
     # Smoothed totals of the classes of other words; each has one word not yet seen.
     last = F.crc32(F.substring(F.col("word").cast("binary"), -2, 2)) % ENDINGS + 1
-    totals, n, distinct = np.full(ENDINGS + 1, PRIOR), ends, 1
+    totals, n, distinct = np.full(ENDINGS + 1, PRIOR), ends, int(ends > 0)
     for row in words.groupBy(last.alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect():
         totals[row["class"]] += row.n + PRIOR * row.words
         n, distinct = n + row.n, distinct + row.words
@@ -162,7 +211,7 @@ def score_texts(documents: DataFrame, training: DataFrame, id_col: str = "doc_id
         totals[ending(word)] -= counts[word] + PRIOR
     totals = np.maximum(totals, PRIOR)
     shares = np.concatenate([[ends + PRIOR], totals[1:], [counts[w] for w in own]])
-    model = train(training, {w: ENDINGS + 1 + i for i, w in enumerate(own)}, shares / shares.sum())
+    model = train(training, {w: ENDINGS + 1 + i for i, w in enumerate(own)}, shares / shares.sum(), n)
     logs = {w: float(np.log10(c + PRIOR)) for w, c in counts.items()}
     shared = documents.sparkSession.sparkContext.broadcast((model, logs, np.log10(totals).tolist()))
     unit = float(np.log10(n + PRIOR * (distinct + 1)))

@@ -74,5 +74,7 @@ def test_scores_of_unseen_texts(documents):
 def test_odd_texts(odd_documents, no_documents):
     rows = hm.score_texts(odd_documents, odd_documents).collect()
     assert len(rows) == odd_documents.count() and all(r.score < 0 for r in rows)
-    assert len(hm.score_texts(odd_documents, no_documents).collect()) == odd_documents.count()
+    untrained = hm.score_texts(odd_documents, no_documents).collect()
+    assert len(untrained) == odd_documents.count()
+    assert all((r.n_known, r.train_tokens, r.base_score) == (0, 0, 0) for r in untrained)
     assert hm.score_texts(no_documents, odd_documents).collect() == []
