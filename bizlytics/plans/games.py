@@ -299,8 +299,7 @@ def region_height_gdp(results: DataFrame, athletes: DataFrame, countries: DataFr
     joined = with_country(tallest.join(stats, "country_id"), countries)
     per_region = joined.groupBy("region").agg(F.avg("tallest").alias("avg_tallest"),
                                               F.sum("gdp").alias("region_gdp"))
-    return per_region.select("region", F.round("avg_tallest", 6).alias("avg_tallest"),
-                             F.round(share_of_total("region_gdp"), 6).alias("perc_world_gdp"))
+    return per_region.select("region", "avg_tallest", share_of_total("region_gdp").alias("perc_world_gdp"))
 
 
 def top_events_nobel(results: DataFrame, country_stats: DataFrame, k: int = 10) -> DataFrame:
@@ -346,6 +345,45 @@ def views_week_change(web_data: DataFrame, n: int = 7) -> DataFrame:
 
 # Jobs --------------------------------------------------------------------------
 
+def _stats(t: TableFolder) -> DataFrame:
+    """Country statistics; repeated rows are copies."""
+    return t.country_stats.distinct()
+
+
+def gdp_decades_job(spark: SparkSession, folder: str) -> DataFrame:
+    return gdp_decades(_stats(TableFolder(spark, folder)))
+
+
+def gdp_share_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return gdp_share(_stats(t), t.game_countries)
+
+
+def performance_index_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return performance_index(_stats(t), t.game_countries)
+
+
+def medals_per_million_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return medals_per_million(t.game_results, t.game_countries, _stats(t))
+
+
+def gold_reconciliation_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return gold_reconciliation(t.game_results, _stats(t))
+
+
+def region_height_gdp_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return region_height_gdp(t.game_results, t.athletes, t.game_countries, _stats(t))
+
+
+def top_events_nobel_job(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return top_events_nobel(t.game_results, _stats(t))
+
+
 def top_sports_job(spark: SparkSession, folder: str) -> DataFrame:
     return top_sports(TableFolder(spark, folder).game_results)
 

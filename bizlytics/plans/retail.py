@@ -9,6 +9,10 @@ A product is described across five one-row-per-product tables keyed by
 * ``traffic`` (product_id, last_visited)
 * ``brands`` (product_id, brand)
 
+They arrive as one table of records, ``retail_records``, each from one source;
+``source_rows`` takes a source's rows from it, and ``products`` builds the table that
+holds everything known about a product.
+
 Every report is a join of two or three of them on the product key followed
 by an aggregate, so Spark plans sort-merge (or, for small catalogues,
 broadcast-hash) joins on ``product_id`` and partial aggregates before the
@@ -21,12 +25,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.functions.columns import bucketize
 from bizlytics.operators.distribution import correlation, exact_quantiles
-from bizlytics.sources.sinks import materialise
+from bizlytics.session import job_home
+from bizlytics.sources.sinks import materialise, replace_table
+from bizlytics.sources.tables import TableFolder
 
 # Words that mark footwear in a product description, matched in any case.
 FOOTWEAR_WORDS = ("shoe", "trainer", "foot")
@@ -37,6 +43,36 @@ PRICE_TIER_CUTS = (42, 74, 129)
 PRICE_TIER_LABELS = ("Budget", "Average", "Expensive", "Elite")
 
 
+SOURCE_COLUMNS = {
+    "info": ("product_name", "description"), "brands": ("brand",),
+    "finance": ("listing_price", "sale_price", "discount", "revenue"),
+    "reviews": ("rating", "reviews"), "traffic": ("last_visited",),
+}
+
+
+def source_rows(records: DataFrame, source: str) -> DataFrame:
+    """One source's row of every product it knows; repeated records are copies."""
+    return (records.where(F.col("source") == F.lit(source)).select("product_id", *SOURCE_COLUMNS[source])
+            .dropDuplicates(["product_id"]))
+
+
+def products(records: DataFrame) -> DataFrame:
+    """One row per product with what each source holds of it, NULL where it has no record.
+
+    One grouped pass over the records takes the place of a join of five sources. ``footwear``
+    tells whether the description names any of the footwear words.
+    """
+    known = records.where(F.col("source").isin(*SOURCE_COLUMNS))
+    held = [F.max(F.when(F.col("source") == F.lit(source), F.col(c))).alias(c)
+            for source, columns in SOURCE_COLUMNS.items() for c in columns]
+    rows = known.groupBy("product_id").agg(*held)
+    return rows.select(
+        "product_id", "product_name", "description", "brand", "listing_price", "sale_price", "discount", "revenue",
+        "rating", "reviews", "last_visited",
+        bucketize("listing_price", PRICE_TIER_CUTS, PRICE_TIER_LABELS).alias("price_category"),
+        mentions_any("description", FOOTWEAR_WORDS).alias("footwear"))
+
+
 def completeness(info: DataFrame, finance: DataFrame, traffic: DataFrame) -> DataFrame:
     """Products in ``info`` and how many have a description, a listing price
     and a last visit, after left-joining finance and traffic."""
@@ -154,3 +190,52 @@ def other_median(info: DataFrame, finance: DataFrame,
                 .join(finance.select("product_id", "revenue"), "product_id"))
     return _count_and_median(rows, "num_clothing_products",
                              "median_clothing_revenue")
+
+
+# Jobs ------------------------------------------------------------------------
+
+def _sources(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    records = TableFolder(spark, folder).retail_records
+    return [source_rows(records, name) for name in names]
+
+
+def products_job(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Write the product table and return it as written."""
+    path = out or f"{job_home(spark, 'retail_products', folder)}/products"
+    return replace_table(products(TableFolder(spark, folder).retail_records), path)
+
+
+def completeness_job(spark: SparkSession, folder: str) -> DataFrame:
+    return completeness(*_sources(spark, folder, "info", "finance", "traffic"))
+
+
+def price_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_points(*_sources(spark, folder, "brands", "finance"))
+
+
+def price_tiers_job(spark: SparkSession, folder: str) -> DataFrame:
+    return price_tiers(*_sources(spark, folder, "brands", "finance"))
+
+
+def average_discount_job(spark: SparkSession, folder: str) -> DataFrame:
+    return average_discount(*_sources(spark, folder, "brands", "finance"))
+
+
+def review_revenue_correlation_job(spark: SparkSession, folder: str) -> DataFrame:
+    return review_revenue_correlation(*_sources(spark, folder, "reviews", "finance"))
+
+
+def rating_by_length_job(spark: SparkSession, folder: str) -> DataFrame:
+    return rating_by_length(*_sources(spark, folder, "info", "reviews"))
+
+
+def monthly_reviews_job(spark: SparkSession, folder: str) -> DataFrame:
+    return monthly_reviews(*_sources(spark, folder, "traffic", "reviews", "brands"))
+
+
+def keyword_median_job(spark: SparkSession, folder: str) -> DataFrame:
+    return keyword_median(*_sources(spark, folder, "info", "finance"))
+
+
+def other_median_job(spark: SparkSession, folder: str) -> DataFrame:
+    return other_median(*_sources(spark, folder, "info", "finance"))

@@ -11,7 +11,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-# The raw tables of the five business areas, as their jobs receive them.
+# The raw tables of the business areas, as their jobs receive them.
 BUSINESS_TABLES = (
     "meals", "delivery_orders", "meal_stock",
     "diner_menu", "diner_members", "diner_sales",
