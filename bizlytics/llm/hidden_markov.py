@@ -166,6 +166,7 @@ def train(documents: DataFrame, own: dict[bytes, int], shares: np.ndarray, token
 
         summed = (texts.select("classes").mapInArrow(count, "row int, " + ", ".join(f"{c} double" for c in columns))
                   .groupBy("row").agg(*[F.sum(c).alias(c) for c in columns]).toArrow())
+        shared.destroy()  # else the models of all rounds stay on the executors' disks
         counts = np.zeros((size + 1, STATES))
         counts[summed["row"].to_numpy()] = np.stack([summed[c].to_numpy() for c in columns], axis=1)
         return counts[:size], counts[size, 0]
