@@ -29,7 +29,9 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
-    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "128",
+    # Else the state stays open, in memory outside the heap, through all later jobs.
+    "spark.sql.streaming.stateStore.unloadOnCommit": "true",
     # Else every state partition reserves some megabytes of disk, however small it is.
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
