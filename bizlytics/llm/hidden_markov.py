@@ -35,7 +35,7 @@ ENDINGS = 512  # classes of all other words
 LEAST_GAIN = 1e-4  # share of the log likelihood that a round must gain for another one
 PARTS = (16, 4, 1)  # the first rounds see every 16th text
 TASK_TOKENS = 50_000_000  # most tokens of a training task, more or less
-BATCH_TOKENS = 1_500_000  # that advance together
+BATCH_TOKENS = 500_000  # that advance together
 PRIOR = 0.1  # added to the count of every word, seen or not
 
 
