@@ -44,6 +44,14 @@ def byte_characters() -> list[str]:
     return [chr(b if b in visible else next(spare)) for b in range(256)]
 
 
+def token_table(spec: dict) -> list[bytes]:
+    """The bytes of every token of a vocabulary file, by id."""
+    byte_of = {c: b for b, c in enumerate(byte_characters())}
+    tokens = {i: bytes(byte_of[c] for c in token) for token, i in spec["model"]["vocab"].items()}
+    tokens.update((t["id"], t["content"].encode()) for t in spec["added_tokens"])
+    return [tokens.get(i, b"") for i in range(max(tokens) + 1)]
+
+
 class BytePairCodec:
     """Encoder and decoder of one byte-level tokenizer file."""
 
@@ -52,15 +60,10 @@ class BytePairCodec:
         from tokenizers import pre_tokenizers
 
         spec = json.loads(tokenizer_json)
-        byte_of = {c: b for b, c in enumerate(byte_characters())}
         vocab = spec["model"]["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = max([*vocab.values(), *self.special.values()]) + 1
-        self.token_bytes = [b""] * size
-        for token, i in vocab.items():
-            self.token_bytes[i] = bytes(byte_of[c] for c in token)
-        for token, i in self.special.items():
-            self.token_bytes[i] = token.encode()
+        self.token_bytes = token_table(spec)
+        size = len(self.token_bytes)
         self.special_split = self.special and re.compile(
             "(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.library_split = pre_tokenizers.ByteLevel(add_prefix_space=False).pre_tokenize_str
@@ -268,7 +271,7 @@ def encode(documents: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     """
     def run(batches):
         codec = BytePairCodec(tokenizer_json)
-        for batch, texts in slices(batches, "text", 4 << 20):
+        for batch, texts in slices(batches, "text", 1 << 20):
             encoded = codec.encode([t.decode("utf-8", "replace") for t in texts])
             offsets = np.cumsum([0, *map(len, encoded)]) // 4
             values = pa.array(np.frombuffer(b"".join(encoded), np.int32))
@@ -286,7 +289,7 @@ def decode(encoded: DataFrame, tokenizer_json: str, id_col: str = "doc_id",
     tokens included. Null ids give an empty text; bytes that are not UTF-8 are
     replaced by U+FFFD."""
     def run(batches):
-        tokens = BytePairCodec(tokenizer_json).token_bytes
+        tokens = token_table(json.loads(tokenizer_json))
         blob = np.frombuffer(b"".join(tokens), np.uint8)
         length = np.array([*map(len, tokens)], np.int64)
         start = np.cumsum(length) - length
