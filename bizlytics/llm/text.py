@@ -20,7 +20,7 @@ from bizlytics.session import work_path
 
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 BLOCK = 1 << 16  # bytes hashed at a time
 LONG_WORD = 256  # bytes; the sums of some longer words are equal by their construction
@@ -72,6 +72,8 @@ def slices(batches: Iterator[pa.RecordBatch], column: str,
             total += size
         if start < batch.num_rows:
             yield _part(batch, texts, start, batch.num_rows)
+    # Python workers outlive their tasks; what they hold on to is missing in later ones.
+    pa.default_memory_pool().release_unused()
 
 
 def _part(batch, texts, start, end):
