@@ -21,6 +21,7 @@ from bizlytics.session import work_path
 WORD_BREAK = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SLICE_BYTES = 1 << 20
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 
 BLOCK = 1 << 16  # bytes hashed at a time
 LONG_WORD = 256  # bytes; the sums of some longer words are equal by their construction
@@ -45,10 +46,16 @@ def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder below the shared work folder:
-    for large tables, since checkpoints are not compressed."""
-    path = work_path(df.sparkSession, name, uuid.uuid4().hex)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    for large tables, since checkpoints are not compressed. Rows go to Python in
+    small batches, which executors hold in memory outside the heap."""
+    spark = df.sparkSession
+    path, before = work_path(spark, name, uuid.uuid4().hex), spark.conf.get(BATCH_SETTING)
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(BATCH_SETTING, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def lower_ascii(text: Column) -> Column:
