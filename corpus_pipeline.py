@@ -39,7 +39,8 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document of the mix, and the text they decode to."""
     tokenizer = tokenizer_text("byte_bpe_50k.json")
     # Written in between, so that encoders and decoders don't share an executor's memory.
-    return bpe.decode(stored(bpe.encode(docs, tokenizer), "token-ids"), tokenizer)
+    encoded = stored(bpe.encode(docs, tokenizer), "token-ids")
+    return stored(bpe.decode(encoded, tokenizer), "decoded-texts")
 
 
 STAGES = [
