@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.llm.components import connected_components
-from bizlytics.llm.text import mix, slices, stored, with_row_key, word_hashes
+from bizlytics.llm.text import mix, passing_tables, slices, stored, with_row_key, word_hashes
 from bizlytics.sources.sinks import materialise
 from bizlytics.sources.tables import read_table
 
@@ -242,9 +242,10 @@ def drop_near_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str
     numbered = stored(with_row_key(documents.select(F.struct("*").alias("document"))), "numbered-documents")
     own_id = F.col("document")[id_col]
     place = F.struct(own_id.isNull().alias("no_id"), own_id.alias("id"), F.col("row_key").alias("row"))
-    found = find_near_copies(numbered.select(place.alias("id"), F.col("document")[text_col].alias("text")),
-                             id_col="id", text_col="text", **options)
-    dropped = materialise(found.where("not kept").select(F.col("id.row").alias("row_key")))
+    with passing_tables(documents.sparkSession):
+        found = find_near_copies(numbered.select(place.alias("id"), F.col("document")[text_col].alias("text")),
+                                 id_col="id", text_col="text", **options)
+        dropped = materialise(found.where("not kept").select(F.col("id.row").alias("row_key")))
     few = dropped.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
     return numbered.join(F.broadcast(dropped) if few else dropped, "row_key", "left_anti").select("document.*")
 

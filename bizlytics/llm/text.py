@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizlytics.session import work_path
@@ -44,12 +46,32 @@ def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
     return df.withColumn(name, F.monotonically_increasing_id())
 
 
+WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside the block when it ends. What
+    is needed later must be materialised by then."""
+    paths: list[str] = []
+    token = WRITTEN.set(paths)
+    try:
+        yield
+    finally:
+        WRITTEN.reset(token)
+        for path in paths:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder below the shared work folder:
     for large tables, since checkpoints are not compressed. Rows go to Python in
     small batches, which executors hold in memory outside the heap."""
     spark = df.sparkSession
     path, before = work_path(spark, name, uuid.uuid4().hex), spark.conf.get(BATCH_SETTING)
+    if (written := WRITTEN.get()) is not None:
+        written.append(path)
     spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     try:
         df.write.parquet(path)

@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ import pytest
 from bizlytics.llm import near_dedup
 from bizlytics.llm.components import connected_components
 from bizlytics.llm.near_dedup import drop_near_copies, find_near_copies, index_keys
+from bizlytics.session import work_path
 
 
 def plain(rows, words=4):
@@ -66,7 +68,10 @@ def test_drops_rows_not_ids(spark):
     copy = lambda i: " ".join([*text[:i], "other", *text[i + 1:]])
     rows = [(1, " ".join(text)), (2, copy(0)), (2, "a clean text of its own"), (None, copy(99)),
             (None, "one more clean text"), (1, copy(50))]
+    sketches = lambda: {*Path(work_path(spark, "shingle-sketches")).glob("*")}
+    before = sketches()
     left = drop_near_copies(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()
+    assert sketches() == before  # working tables are removed
     assert sorted(map(tuple, left), key=str) == sorted([rows[0], rows[2], rows[4]], key=str)
 
 
