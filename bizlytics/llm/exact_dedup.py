@@ -12,13 +12,10 @@ grouped by their bytes, and texts that merely share a digest are kept apart.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bizlytics.llm.text import lower_ascii
-from bizlytics.session import work_path
+from bizlytics.llm.text import lower_ascii, new_folder, passing_tables
 from bizlytics.sources.sinks import materialise
 from bizlytics.sources.tables import read_table
 
@@ -87,7 +84,7 @@ def find_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
     ``digest_chars`` shortens the digest that the state keeps.
     """
     spark = documents.sparkSession
-    home = home or work_path(spark, "exact-dedup", uuid.uuid4().hex)
+    home = home or new_folder(spark, "exact-dedup")
     text = F.coalesce(lower_ascii(F.col(text_col)), F.lit(""))
     sha = F.sha2(text, 256)
     own_id = F.col(id_col).alias("id")
@@ -122,7 +119,8 @@ def find_copies(documents: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_copies(documents: DataFrame, **options) -> DataFrame:
     """``documents`` without the rows whose text another row keeps; columns stay as they are."""
-    dropped = materialise(find_copies(documents, **options).where("not kept").select(*PLACE))
+    with passing_tables(documents.sparkSession):
+        dropped = materialise(find_copies(documents, **options).where("not kept").select(*PLACE))
     return narrow(documents, dropped, "left_anti", F.struct("*").alias("document")).select("document.*")
 
 

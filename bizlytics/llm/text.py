@@ -24,6 +24,7 @@ WORD_BREAK = r"[\x20\x09-\x0D]+"
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 SLICE_BYTES = 1 << 20
 BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+SHUFFLE_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 BLOCK = 1 << 16  # bytes hashed at a time
 LONG_WORD = 256  # bytes; the sums of some longer words are equal by their construction
@@ -49,14 +50,27 @@ def with_row_key(df: DataFrame, name: str = "row_key") -> DataFrame:
 WRITTEN: ContextVar[list[str] | None] = ContextVar("written", default=None)
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """A session setting that holds inside the block only."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
 @contextmanager
 def passing_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stored`` writes inside the block when it ends. What
-    is needed later must be materialised by then."""
+    """Free the disk that the block took when it is no longer needed: shuffle files
+    after each query, new folders (see ``new_folder``) at the end. What is needed
+    later must be materialised by then."""
     paths: list[str] = []
     token = WRITTEN.set(paths)
     try:
-        yield
+        with setting(spark, SHUFFLE_SETTING, "true"):
+            yield
     finally:
         WRITTEN.reset(token)
         for path in paths:
@@ -64,19 +78,23 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
+def new_folder(spark: SparkSession, name: str, lasting: bool = False) -> str:
+    """A path below the shared work folder that no other run uses. ``passing_tables``
+    removes it in the end, unless it is ``lasting``."""
+    path = work_path(spark, name, uuid.uuid4().hex)
+    if not lasting and (written := WRITTEN.get()) is not None:
+        written.append(path)
+    return path
+
+
+def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
     """``df`` written as Parquet to a new folder below the shared work folder:
     for large tables, since checkpoints are not compressed. Rows go to Python in
     small batches, which executors hold in memory outside the heap."""
     spark = df.sparkSession
-    path, before = work_path(spark, name, uuid.uuid4().hex), spark.conf.get(BATCH_SETTING)
-    if (written := WRITTEN.get()) is not None:
-        written.append(path)
-    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
-    try:
+    path = new_folder(spark, name, lasting)
+    with setting(spark, BATCH_SETTING, BATCH_BYTES):
         df.write.parquet(path)
-    finally:
-        spark.conf.set(BATCH_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
 
 
