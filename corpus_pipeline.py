@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizlytics.llm import bpe, exact_dedup, language, mixing, near_dedup
-from bizlytics.llm.text import passing_tables, stored
+from bizlytics.llm.text import BATCH_BYTES, BATCH_SETTING, stored
 from bizlytics.llm.token_counts import tokenizer_text
 from bizlytics.sources.tables import read_table
 
@@ -36,12 +36,13 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document of the mix, and the text they decode to."""
+    """Token ids of every document of the mix, and the text they decode to. Decoding
+    happens when the result is written, so the session keeps the small batches."""
     tokenizer = tokenizer_text("byte_bpe_50k.json")
     # Written in between, so that encoders and decoders don't share an executor's memory.
-    with passing_tables(spark):
-        encoded = stored(bpe.encode(docs, tokenizer), "token-ids")
-        return stored(bpe.decode(encoded, tokenizer), "decoded-texts", lasting=True)
+    encoded = stored(bpe.encode(docs, tokenizer), "token-ids")
+    spark.conf.set(BATCH_SETTING, BATCH_BYTES)
+    return bpe.decode(encoded, tokenizer)
 
 
 STAGES = [
