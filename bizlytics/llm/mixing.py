@@ -26,6 +26,7 @@ from bizlytics.sources.tables import read_table
 WEIGHTS = (5.0, 2.0, 1.0)  # for sources in code point order, repeating, null last
 SHARE = 1.5  # words of the mix per word of the corpus
 MOST_REPEATS = 2  # a source or document is taken this many times at most
+BROADCAST_BLOCKS = 200_000  # blocks (some 100 bytes each) sent to all tasks
 
 
 def word_count(text: Column) -> Column:
@@ -156,7 +157,10 @@ def plan_mix(documents: DataFrame, seed: int = 7, id_col: str = "doc_id", source
 
 
 def deal(rows: DataFrame, blocks: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Add to rows with ``source`` and ``luck`` what their block says."""
+    """Add to rows with ``source`` and ``luck`` what their block says. A short list of
+    blocks goes to every task, so that texts are not shuffled for it."""
+    if blocks.limit(BROADCAST_BLOCKS + 1).count() <= BROADCAST_BLOCKS:
+        blocks, sizes = F.broadcast(blocks), F.broadcast(sizes)
     found = join_source(join_source(rows, sizes).withColumn("block", F.pmod("luck", "blocks")),
                         blocks.drop("blocks"), "block")
     times = F.col("passes") + (F.col("luck") <= F.col("cut")).cast("int")
