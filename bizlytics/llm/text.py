@@ -78,23 +78,23 @@ def passing_tables(spark: SparkSession) -> Iterator[None]:
             folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
-def new_folder(spark: SparkSession, name: str, lasting: bool = False) -> str:
+def new_folder(spark: SparkSession, name: str) -> str:
     """A path below the shared work folder that no other run uses. ``passing_tables``
-    removes it in the end, unless it is ``lasting``."""
+    removes it in the end."""
     path = work_path(spark, name, uuid.uuid4().hex)
-    if not lasting and (written := WRITTEN.get()) is not None:
+    if (written := WRITTEN.get()) is not None:
         written.append(path)
     return path
 
 
-def stored(df: DataFrame, name: str, lasting: bool = False) -> DataFrame:
+def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written as Parquet to a new folder below the shared work folder:
     for large tables, since checkpoints are not compressed. Rows go to Python in
     small batches, which executors hold in memory outside the heap."""
     spark = df.sparkSession
-    path = new_folder(spark, name, lasting)
+    path = new_folder(spark, name)
     with setting(spark, BATCH_SETTING, BATCH_BYTES):
-        df.write.parquet(path)
+        df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
 
 
