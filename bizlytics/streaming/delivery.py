@@ -6,7 +6,7 @@ stopped job resumes from the last committed micro-batch. Rows may arrive
 weeks late; none is dropped, so no watermark is used: the monthly-user
 state (one entry per distinct (month, user)) lives in the RocksDB state
 store, and the daily revenue table is summed from what each batch added to a
-day, beside one stored row for every order of a day and eatery.
+day, beside one stored key for every order of a day and eatery.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql.types import (
 )
 
 from bizlytics.functions.columns import money, month_start
-from bizlytics.sources.sinks import materialise, read_table, replace_partitions, table_exists, upsert
+from bizlytics.sources.sinks import read_table, replace_partitions, table_exists, upsert
 from bizlytics.sources.tables import read_table as read_source
 from bizlytics.streaming.sources import stream_home, table_stream
 
@@ -33,6 +33,11 @@ DAILY_REVENUE_SCHEMA = StructType([
     StructField("orders", LongType()),
 ])
 
+ORDER_KEYS = StructType([
+    StructField("order_date", DateType()), StructField("eatery", StringType()),
+    StructField("order_id", LongType()),
+])
+
 ORDERS_CURATED_SCHEMA = StructType([
     StructField("order_date", DateType()), StructField("user_id", LongType()),
     StructField("order_id", LongType()), StructField("meal_id", LongType()),
@@ -111,50 +116,49 @@ def merge_daily_batch(spark: SparkSession, batch: DataFrame, batch_id: int, meal
                       home: str) -> None:
     """Merge one batch of order rows into the daily revenue table ``home``/daily.
 
-    1. Reduce the batch to one row per day, eatery and order.
-    2. Store the keys of those rows that no earlier batch has, in ``orders``. Only keys
-       of the batch's own days are compared, so an order that comes in pieces counts
-       once, and order rows are never read again.
-    3. Store what the batch adds to each day and eatery, in ``added``.
-    4. Sum that over all batches for the batch's days, and upsert the sums.
-    5. Record the batch in the log ``batches``.
+    1. Store the batch's (day, eatery, order) keys that no earlier batch has, in
+       ``orders``. Only keys of the batch's own days are compared, so an order that
+       comes in pieces counts once, and order rows are never read again.
+    2. Store what the batch adds to each day and eatery, in ``added``.
+    3. Sum that over all batches for the batch's days, and upsert the sums.
+    4. Record the batch in the log ``batches``.
     Each step replaces what the same batch wrote before, so a restart that repeats a
     batch leaves the same tables.
     """
     day = ["order_date", "eatery"]
     number = F.lit(batch_id).cast("bigint").alias("batch_id")
     month = month_start("order_date").alias("delivr_month")
-    batch = batch.persist()  # read for the log as well; recomputable if lost
-    lines = materialise(batch.join(meals, "meal_id").groupBy(*day, "order_id").agg(
-        F.sum(F.col("meal_price") * F.col("order_quantity")).alias("revenue"),
-        F.count(F.lit(1)).alias("order_lines")))
-    # The distinct days of one batch: bounded by the span the batch covers.
-    days = [r[0] for r in lines.select("order_date").distinct().collect()]
-
-    def of_days(table: str) -> DataFrame:
-        months = sorted({dt.date(d.year, d.month, 1) for d in days})
-        rows = spark.read.parquet(f"{home}/{table}")
-        return rows.where(F.col("delivr_month").isin(months) & F.col("order_date").isin(days))
-
-    if days:
-        fresh = lines.select(*day, "order_id")
+    # One row per day of the batch: bounded by the span the batch covers.
+    rows_of_day = dict(batch.groupBy("order_date").count().collect())
+    months = sorted({dt.date(d.year, d.month, 1) for d in rows_of_day})
+
+    def of_days(table: str, schema: StructType) -> DataFrame:
+        schema = StructType([*schema, StructField("delivr_month", DateType()), StructField("batch_id", LongType())])
+        rows = spark.read.schema(schema).parquet(f"{home}/{table}")
+        return rows.where(F.col("delivr_month").isin(months) & F.col("order_date").isin(list(rows_of_day)))
+
+    if rows_of_day:
+        lines = batch.join(meals, "meal_id")
+        fresh = lines.select(*day, "order_id").distinct()
         if table_exists(spark, f"{home}/orders"):
-            known = of_days("orders").where(F.col("batch_id") < batch_id)
+            known = of_days("orders", ORDER_KEYS).where(F.col("batch_id") < batch_id)
             fresh = fresh.join(known.select(*day, "order_id"), [*day, "order_id"], "left_anti")
-        fresh = materialise(fresh)
         # Sorted by day, so that later batches skip the row groups of other days.
-        replace_partitions(fresh.select("*", month, number).sortWithinPartitions("order_date"),
+        replace_partitions(fresh.select("*", month, number).sortWithinPartitions("delivr_month", "order_date"),
                            f"{home}/orders", ["delivr_month", "batch_id"])
-        sums = lines.groupBy(*day).agg(F.sum("revenue").alias("revenue"), F.sum("order_lines").alias("order_lines"))
-        added = sums.join(fresh.groupBy(*day).agg(F.count(F.lit(1)).alias("orders")), day, "left")
-        replace_partitions(added.select(*day, money("revenue").alias("revenue"), "order_lines",
-                                        F.coalesce("orders", F.lit(0)).alias("orders"), month, number),
-                           f"{home}/added", ["delivr_month", "batch_id"])
-        totals = of_days("added").where(F.col("batch_id") <= batch_id).groupBy(*day).agg(
+        sums = lines.groupBy(*day).agg(
+            money(F.sum(F.col("meal_price") * F.col("order_quantity"))).alias("revenue"),
+            F.count(F.lit(1)).alias("order_lines"))
+        orders = (of_days("orders", ORDER_KEYS).where(F.col("batch_id") == batch_id)
+                  .groupBy(*day).agg(F.count(F.lit(1)).alias("orders")))
+        replace_partitions(sums.join(orders, day, "left").select(
+            *day, "revenue", "order_lines", F.coalesce("orders", F.lit(0)).alias("orders"), month, number),
+            f"{home}/added", ["delivr_month", "batch_id"])
+        totals = of_days("added", DAILY_REVENUE_SCHEMA).where(F.col("batch_id") <= batch_id).groupBy(*day).agg(
             *[F.sum(c).alias(c) for c in ("revenue", "order_lines", "orders")])
         upsert(spark, totals.to(DAILY_REVENUE_SCHEMA).select("*", month), f"{home}/daily", day, ["delivr_month"])
-    replace_partitions(batch.agg(F.count(F.lit(1)).alias("rows")).select(number, "rows"), f"{home}/batches", ["batch_id"])
-    batch.unpersist()
+    rows = F.lit(sum(rows_of_day.values())).cast("bigint").alias("rows")
+    replace_partitions(spark.range(1).select(number, rows), f"{home}/batches", ["batch_id"])
 
 
 def start_daily_revenue(spark: SparkSession, orders: DataFrame, meals: DataFrame, home: str,

@@ -1,9 +1,12 @@
 """Streaming reads of business tables.
 
 A table arrives as Parquet files in a folder. ``table_stream`` reads the
-files in arrival order, ``max_files`` per micro-batch, with the schema taken
-from the files already there (a stream needs its schema up front). When the
-folder holds several tables, ``file_name`` picks one, be it a file or a folder of files.
+files in arrival order, with the schema taken from the files already there (a
+stream needs its schema up front). A micro-batch takes waiting files up to
+``max_bytes``, since every batch has a fixed cost (state commits, merges) that
+many small files would otherwise multiply; ``max_files`` limits their number
+instead. When the folder holds several tables, ``file_name`` picks one, be it a
+file or a folder of files.
 """
 
 from __future__ import annotations
@@ -14,9 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bizlytics.session import job_home
 
+BATCH_BYTES = 4 << 30
+
 
 def table_stream(spark: SparkSession, folder: str, file_name: str | None = None,
-                 max_files: int = 1) -> DataFrame:
+                 max_files: int | None = None, max_bytes: int = BATCH_BYTES) -> DataFrame:
     if file_name:
         path = os.path.join(folder, file_name)
         schema = spark.read.parquet(path).schema
@@ -27,7 +32,8 @@ def table_stream(spark: SparkSession, folder: str, file_name: str | None = None,
     else:
         schema = spark.read.parquet(folder).schema
         reader = spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", max_files).parquet(folder)
+    limit = ("maxBytesPerTrigger", max_bytes) if max_files is None else ("maxFilesPerTrigger", max_files)
+    return reader.option(*limit).parquet(folder)
 
 
 def stream_home(spark: SparkSession, job: str, source: str) -> str:

@@ -82,6 +82,32 @@ def test_a_late_row_reads_no_landed_orders_and_a_repeated_batch_counts_once(spar
     assert _sorted(spark.read.parquet(str(tmp_path / "batches")).select("batch_id", "rows")) == [(0, 3), (1, 3), (2, 0), (3, 1)]
 
 
+@pytest.mark.parametrize("max_bytes, batches", [(None, [(0, 30)]), (1, [(0, 10), (1, 10), (2, 10)])])
+def test_waiting_files_are_merged_in_batches_of_limited_size(spark, tmp_path, max_bytes, batches):
+    # Made-up orders: every file adds a line to the same ten orders of one day.
+    source, home, day = tmp_path / "orders", str(tmp_path / "home"), dt.date(2018, 5, 1)
+    source.mkdir()
+    schema = "order_date date, user_id long, order_id long, meal_id long, order_quantity int"
+    for name in ("a.parquet", "b.parquet", "c.parquet"):
+        _drop_file(spark.createDataFrame([(day, 1, order, 1, 2) for order in range(10)], schema), str(source), name)
+    meals = spark.createDataFrame([(1, "A", 3)], "meal_id long, eatery string, meal_price int")
+    stream = table_stream(spark, str(source), **({"max_bytes": max_bytes} if max_bytes else {}))
+    ds.start_daily_revenue(spark, stream, meals, home).awaitTermination()
+    assert _sorted(spark.read.parquet(f"{home}/batches").select("batch_id", "rows")) == batches
+    daily = spark.read.parquet(f"{home}/daily").select("order_date", "eatery", "revenue", "order_lines", "orders")
+    assert _sorted(daily) == [(day, "A", 180, 30, 10)]
+
+
+def test_a_batch_of_unknown_meals_adds_nothing(spark, tmp_path):
+    # Made-up orders: no meal of the first batch is in the catalogue.
+    day, schema = dt.date(2018, 5, 1), "order_date date, user_id long, order_id long, meal_id long, order_quantity int"
+    meals = spark.createDataFrame([(1, "A", 3)], "meal_id long, eatery string, meal_price int")
+    for number, meal in enumerate((9, 1)):
+        ds.merge_daily_batch(spark, spark.createDataFrame([(day, 1, 1, meal, 2)], schema), number, meals, str(tmp_path))
+    daily = spark.read.parquet(str(tmp_path / "daily")).select("order_date", "eatery", "revenue", "order_lines", "orders")
+    assert _sorted(daily) == [(day, "A", 6, 1, 1)]
+
+
 def test_runner_stream_counts_match_batch_after_restart(spark, tiny):
     runners = spark.read.parquet(os.path.join(tiny, "runner_orders.parquet"))
     first, second = runners.randomSplit([0.5, 0.5], seed=7)
