@@ -23,7 +23,7 @@ from pyspark.sql.types import (
 from bizlytics.functions.columns import money, month_start
 from bizlytics.sources.sinks import read_table, replace_partitions, table_exists, upsert
 from bizlytics.sources.tables import read_table as read_source
-from bizlytics.streaming.sources import stream_home, table_stream
+from bizlytics.streaming.sources import start_on_disk, stream_home, table_stream
 
 MAU_SCHEMA = StructType([StructField("delivr_month", DateType()), StructField("mau", LongType())])
 
@@ -63,7 +63,7 @@ def start_mau_stream(orders: DataFrame, checkpoint: str, table: str,
     writer = (counts.writeStream.outputMode("update").foreachBatch(write)
                     .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start_on_disk(orders.sparkSession, writer)
 
 
 def mau_stream_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,8 +14,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from bizlytics.session import job_home
+from bizlytics.session import DEFAULT_CONF, job_home
 
 BATCH_BYTES = 4 << 30
 
@@ -36,6 +37,19 @@ def table_stream(spark: SparkSession, folder: str, file_name: str | None = None,
     return reader.option(*limit).parquet(folder)
 
 
+def start_on_disk(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream whose state lives in RocksDB on local disk, whatever the session's
+    own choice, so that the heap need not hold every key. A stream keeps a copy of the
+    settings it starts with, and a restarted one keeps the store of its checkpoint."""
+    name = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(name)
+    spark.conf.set(name, DEFAULT_CONF[name])
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(name, before)
+
+
 def stream_home(spark: SparkSession, job: str, source: str) -> str:
     """Checkpoint and output folder of one streaming job over one source."""
     return job_home(spark, job, source)

@@ -108,6 +108,26 @@ def test_a_batch_of_unknown_meals_adds_nothing(spark, tmp_path):
     assert _sorted(daily) == [(day, "A", 6, 1, 1)]
 
 
+def test_monthly_users_take_waiting_files_at_once_and_keep_state_on_disk(spark, tmp_path):
+    # Made-up orders: the same users order again in every file.
+    source, home, name = tmp_path / "orders", tmp_path / "home", "spark.sql.streaming.stateStore.providerClass"
+    source.mkdir()
+    for day in (1, 2, 3):
+        rows = [(dt.date(2018, 5, day), user) for user in range(5 + day)]
+        _drop_file(spark.createDataFrame(rows, "order_date date, user_id long"), str(source), f"{day}.parquet")
+    before = spark.conf.get(name)
+    heap = "org.apache.spark.sql.execution.streaming.state.HDFSBackedStateStoreProvider"
+    spark.conf.set(name, heap)
+    try:
+        ds.start_mau_stream(table_stream(spark, str(source)), str(home / "state"), str(home / "mau")).awaitTermination()
+        assert spark.conf.get(name) == heap
+    finally:
+        spark.conf.set(name, before)
+    assert [p.name for p in (home / "state" / "commits").iterdir() if p.name.isdigit()] == ["0"]
+    assert "RocksDBStateStoreProvider" in (home / "state" / "offsets" / "0").read_text()
+    assert _sorted(spark.read.parquet(str(home / "mau")).select("delivr_month", "mau")) == [(dt.date(2018, 5, 1), 8)]
+
+
 def test_runner_stream_counts_match_batch_after_restart(spark, tiny):
     runners = spark.read.parquet(os.path.join(tiny, "runner_orders.parquet"))
     first, second = runners.randomSplit([0.5, 0.5], seed=7)
