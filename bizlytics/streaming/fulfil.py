@@ -2,8 +2,9 @@
 each runner's assigned and delivered orders.
 
 Both keep their running state in the streaming state store (checkpointed,
-restartable) and merge the changed keys into a result table after every
-micro-batch. Late rows still count in their own hour: no watermark drops them.
+restartable). After every micro-batch the changed runners are merged into a result
+table, and the changed orders of an hour are added to one. Late rows still count in
+their own hour: no watermark drops them.
 """
 
 from __future__ import annotations
@@ -12,16 +13,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import (
-    DateType, IntegerType, LongType, StructField, StructType, TimestampNTZType,
+    IntegerType, LongType, StructField, StructType, TimestampNTZType,
 )
 
 from bizlytics.functions.columns import is_missing_text
-from bizlytics.sources.sinks import read_table, table_exists, upsert
+from bizlytics.sources.sinks import read_table, replace_partitions, table_exists, upsert
 from bizlytics.streaming.sources import stream_home, table_stream
 
 HOUR_ORDER_SCHEMA = StructType([
     StructField("window_start", TimestampNTZType()), StructField("order_id", LongType()),
-    StructField("pizzas", LongType()), StructField("window_day", DateType()),
+    StructField("pizzas", LongType()), StructField("batch_id", LongType()),
 ])
 RUNNER_SCHEMA = StructType([
     StructField("runner_id", IntegerType()), StructField("assigned", LongType()),
@@ -42,8 +43,9 @@ def start_hourly_pizzas(spark: SparkSession, pizzas: DataFrame, home: str,
                         available_now: bool = True,
                         late_after: str | None = None) -> StreamingQuery:
     """Count pizza rows per (one-hour window, order). The state key is fine
-    grained, so it spreads over the state partitions; the per-hour result
-    (pizzas = sum, orders = number of keys) is read from the merged table.
+    grained, so it spreads over the state partitions. Every micro-batch adds the
+    new counts of the keys it changed to ``home``/hour_orders, at a cost that follows
+    the batch and not the table; ``hourly_result`` reads the per-hour result from it.
 
     By default every late row still counts and the state keeps every
     (hour, order) key. ``late_after`` (such as ``"2 hours"``) sets an
@@ -62,22 +64,25 @@ def start_hourly_pizzas(spark: SparkSession, pizzas: DataFrame, home: str,
                                "order_id", "pizzas"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Partitioned by day, so that a late row costs one day's rows.
-        updates = batch.withColumn("window_day", F.to_date("window_start"))
-        upsert(spark, updates, f"{home}/hour_orders", ["window_start", "order_id"], ["window_day"])
+        # A repeated batch replaces what it wrote before.
+        updates = batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        replace_partitions(updates, f"{home}/hour_orders", ["batch_id"])
 
     return _start(per_order, write, f"{home}/checkpoint", available_now)
 
 
 def hourly_result(spark: SparkSession, table: str) -> DataFrame:
+    """Pizzas (sum) and orders (number of keys) per hour. Counts of a key only grow,
+    so its newest one is its largest."""
     rows = read_table(spark, table, HOUR_ORDER_SCHEMA)
-    return (rows.groupBy("window_start")
+    newest = rows.groupBy("window_start", "order_id").agg(F.max("pizzas").alias("pizzas"))
+    return (newest.groupBy("window_start")
             .agg(F.sum("pizzas").cast("bigint").alias("num_pizzas"),
                  F.count(F.lit(1)).alias("num_orders")))
 
 
 def hourly_pizzas_job(spark: SparkSession, folder: str) -> DataFrame:
-    home = stream_home(spark, "pizza_hours_by_day", folder)
+    home = stream_home(spark, "pizza_hours_by_batch", folder)
     start_hourly_pizzas(spark, table_stream(spark, folder, "pizza_orders.parquet"),
                         home).awaitTermination()
     return hourly_result(spark, f"{home}/hour_orders")

@@ -128,6 +128,20 @@ def test_monthly_users_take_waiting_files_at_once_and_keep_state_on_disk(spark,
     assert _sorted(spark.read.parquet(str(home / "mau")).select("delivr_month", "mau")) == [(dt.date(2018, 5, 1), 8)]
 
 
+def test_hourly_pizzas_add_only_the_orders_a_batch_changed(spark, tmp_path):
+    # Made-up pizzas: the second file has a late one for order 1 and a new order 3.
+    source, home = tmp_path / "pizzas", str(tmp_path / "home")
+    source.mkdir()
+    nine, ten = dt.datetime(2021, 1, 1, 9, 30), dt.datetime(2021, 1, 1, 10, 5)
+    for name, rows in (("a", [(1, nine), (1, nine), (2, nine), (2, ten)]), ("b", [(1, nine), (3, ten)])):
+        _drop_file(spark.createDataFrame(rows, "order_id long, order_time timestamp_ntz"), str(source), f"{name}.parquet")
+        fs.start_hourly_pizzas(spark, table_stream(spark, str(source)), home).awaitTermination()
+    found = fs.hourly_result(spark, f"{home}/hour_orders")
+    assert _sorted(found) == [(ten.replace(minute=0), 2, 2), (nine.replace(minute=0), 4, 2)]
+    written = spark.read.parquet(f"{home}/hour_orders").groupBy("batch_id").count()
+    assert _sorted(written) == [(0, 3), (1, 2)]
+
+
 def test_runner_stream_counts_match_batch_after_restart(spark, tiny):
     runners = spark.read.parquet(os.path.join(tiny, "runner_orders.parquet"))
     first, second = runners.randomSplit([0.5, 0.5], seed=7)
