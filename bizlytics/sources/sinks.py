@@ -102,6 +102,12 @@ def table_exists(spark: SparkSession, path: str) -> bool:
         raise
 
 
+def gathered(df: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Rows of one table partition brought together, so that it gets few files instead
+    of one from every task. Adaptive execution splits a partition that is large."""
+    return df.hint("rebalance", *partition_by)
+
+
 def complete_merges(spark: SparkSession, path: str, partition_by: Sequence[str]) -> None:
     """Repeat the overwrite of a merge that was cut off after its merged rows
     had been written, so that partitions removed but not yet replaced come back."""
@@ -113,7 +119,7 @@ def complete_merges(spark: SparkSession, path: str, partition_by: Sequence[str])
         change = status.getPath()
         applied = hadoop.Path(change, "_applied")
         if files.exists(hadoop.Path(change, "_SUCCESS")) and not files.exists(applied):
-            replace_partitions(spark.read.parquet(change.toString()), path, partition_by)
+            replace_partitions(gathered(spark.read.parquet(change.toString()), partition_by), path, partition_by)
             files.create(applied).close()
 
 
@@ -123,7 +129,7 @@ def apply_change(spark: SparkSession, merged: DataFrame, path: str,
     whole beside the table, where ``complete_merges`` finds them after a crash."""
     change = f"{path}_changes/{uuid.uuid4().hex}"
     merged.write.parquet(change)
-    replace_partitions(spark.read.schema(merged.schema).parquet(change), path, partition_by)
+    replace_partitions(gathered(spark.read.schema(merged.schema).parquet(change), partition_by), path, partition_by)
     folder, files = _folder(spark, change)
     files.create(_folder(spark, f"{change}/_applied")[0]).close()
     files.delete(folder, True)

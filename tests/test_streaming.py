@@ -142,6 +142,19 @@ def test_hourly_pizzas_add_only_the_orders_a_batch_changed(spark, tmp_path):
     assert _sorted(written) == [(0, 3), (1, 2)]
 
 
+def test_runner_counts_are_written_with_one_file_for_each_bucket(spark, tmp_path):
+    # Made-up hand-offs of 200 runners, spread over several files.
+    source, home = tmp_path / "runners", str(tmp_path / "home")
+    source.mkdir()
+    for name in ("a", "b", "c"):
+        rows = spark.range(200).selectExpr("cast(id as int) runner_id", "'x' pickup_time", "'1' distance", "'null' duration")
+        _drop_file(rows, str(source), f"{name}.parquet")
+    fs.start_runner_deliveries(spark, table_stream(spark, str(source)), home).awaitTermination()
+    table = spark.read.parquet(f"{home}/runners")
+    assert _sorted(table.select("runner_id", "assigned", "delivered")) == _sorted(spark.range(200).selectExpr("cast(id as int)", "3L", "0L"))
+    assert len(table.inputFiles()) == fs.RUNNER_BUCKETS
+
+
 def test_runner_stream_counts_match_batch_after_restart(spark, tiny):
     runners = spark.read.parquet(os.path.join(tiny, "runner_orders.parquet"))
     first, second = runners.randomSplit([0.5, 0.5], seed=7)
