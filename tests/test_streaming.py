@@ -155,6 +155,20 @@ def test_runner_counts_are_written_with_one_file_for_each_bucket(spark, tmp_path
     assert len(table.inputFiles()) == fs.RUNNER_BUCKETS
 
 
+def test_order_sink_lands_waiting_files_in_one_batch_and_each_row_once(spark, tmp_path):
+    # Made-up orders: every file repeats the same row twice.
+    source, home, day = tmp_path / "orders", tmp_path / "home", dt.date(2018, 5, 3)
+    source.mkdir()
+    schema = "order_date date, user_id long, order_id long, meal_id long, order_quantity int"
+    for names, batches in ((("a", "b", "c"), ["0"]), (("d",), ["0", "1"]), ((), ["0", "1"])):
+        for name in names:
+            _drop_file(spark.createDataFrame([(day, 1, 1, 1, 2)] * 2, schema), str(source), f"{name}.parquet")
+        ds.start_orders_sink(table_stream(spark, str(source)), str(home / "state"), str(home / "orders")).awaitTermination()
+        assert sorted(p.name for p in (home / "state" / "commits").iterdir() if p.name.isdigit()) == batches
+    landed = spark.read.schema(ds.ORDERS_CURATED_SCHEMA).parquet(str(home / "orders"))
+    assert _sorted(landed) == [(day, 1, 1, 1, 2, day.replace(day=1))] * 8
+
+
 def test_runner_stream_counts_match_batch_after_restart(spark, tiny):
     runners = spark.read.parquet(os.path.join(tiny, "runner_orders.parquet"))
     first, second = runners.randomSplit([0.5, 0.5], seed=7)
